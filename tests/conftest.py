@@ -14,4 +14,4 @@ def spark():
 
 @pytest.fixture(scope="session")
 def root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SF", "sf0.01"))
