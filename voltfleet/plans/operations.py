@@ -81,20 +81,29 @@ EVENT_COLUMNS = ["vehicle_id", "day", "read_ts", "route_id", "latitude", "longit
                  "value", "alarm_level", "source", "burst_id"]
 
 
-def _bursts(frames: DataFrame, feed: str, value_col: str, gap_s: int) -> DataFrame:
-    """Alarm frames of one feed with a ``vehicle-day-n`` burst id, rounded value."""
-    f = frames.filter(F.col("feed") == feed)
-    by = ["vehicle_id", "day"]
+# Burst feeds: value column and the whole-second gap that opens a new burst.
+BURST_FEEDS = {"ALA2": ("acceleration", 10), "ALA3": ("speed", 5)}
+
+
+def _bursts(frames: DataFrame) -> DataFrame:
+    """Braking and speeding alarms with a ``vehicle-day-n`` burst id and a
+    rounded value; both feeds are split into bursts in one pass."""
+    f = frames.filter(F.col("feed").isin(*BURST_FEEDS))
+    value = gap = None
+    for feed, (col, g) in BURST_FEEDS.items():
+        value = F.when(F.col("feed") == feed, F.col(col)) if value is None else value.when(F.col("feed") == feed, F.col(col))
+        gap = F.when(F.col("feed") == feed, g) if gap is None else gap.when(F.col("feed") == feed, g)
+    f = f.withColumn("_value", value).withColumn("_gap", gap).withColumn("_tie", F.xxhash64(*frames.columns))
+    by = ["feed", "vehicle_id", "day"]
     order = ["read_ts", "sent_ts", "_tie"]
-    f = f.withColumn("_tie", F.xxhash64(*frames.columns))
     s = sessionize(f, by, "read_ts", order,
-                   lambda prev, cur: whole_seconds_between(prev, cur) >= gap_s, "_burst")
+                   lambda prev, cur: whole_seconds_between(prev, cur) >= F.col("_gap"), "_burst")
     numbered = number_groups(s.select(*by, "_burst").distinct(), by, "_burst", "_n")
     s = s.join(numbered, [*by, "_burst"])
     return s.select(
         "vehicle_id", "day", "read_ts", "route_id", "latitude", "longitude",
         F.hour("read_ts").alias("hour"),
-        round_half_away(value_col).alias("value"), "alarm_level", F.lit(feed).alias("source"),
+        round_half_away("_value").alias("value"), "alarm_level", F.col("feed").alias("source"),
         F.concat_ws("-", "vehicle_id", F.date_format("day", "yyyy-MM-dd"),
                     F.col("_n").cast("string")).alias("burst_id"))
 
@@ -114,8 +123,7 @@ def alarm_events(frames: DataFrame, brake_wear_max: float = 15.0) -> DataFrame:
     harsh = plain("ALA1", F.col("acceleration"))
     anomalies = plain("EV19", F.col("anomaly_code"),
                       F.col("anomaly_code").isNotNull() & (F.col("anomaly_code") != 4))
-    braking = _bursts(frames, "ALA2", "acceleration", 10)
-    speeding = _bursts(frames, "ALA3", "speed", 5)
+    bursts = _bursts(frames)
     worn = frames.filter((F.col("feed") == "P60") & (F.col("brake_wear_pct") <= brake_wear_max))
     worn = latest_per_key(
         worn.select("vehicle_id", "day", "read_ts", "sent_ts", "route_id", "latitude",
@@ -126,7 +134,7 @@ def alarm_events(frames: DataFrame, brake_wear_max: float = 15.0) -> DataFrame:
                         F.lit("NIV5").alias("alarm_level"), F.lit("ALA10").alias("source"),
                         F.lit(None).cast("string").alias("burst_id"))
     out = accidents
-    for part in (harsh, anomalies, braking, speeding, brake):
+    for part in (harsh, anomalies, bursts, brake):
         out = out.unionByName(part)
     return out
 

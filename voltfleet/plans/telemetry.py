@@ -174,7 +174,8 @@ def position_forward_fill(frames: DataFrame, bucket_seconds: int | None = 3600)
     base = frames.select("vehicle_id", "read_ts", "sent_ts", "feed", "latitude",
                          "longitude").withColumn("_known", known)
     bucket = time_bucket("read_ts", bucket_seconds) if bucket_seconds else None
-    filled = carry_last(base, ["vehicle_id"], ["read_ts", "sent_ts", "feed"],
+    order = ["read_ts", "sent_ts", "feed", "latitude", "longitude"]
+    filled = carry_last(base, ["vehicle_id"], order,
                         F.when(F.col("_known"), F.struct("latitude", "longitude")),
                         "_pos", bucket=bucket)
     return filled.select("vehicle_id", "read_ts", "sent_ts", "feed",
