@@ -98,3 +98,19 @@ def date_key(day: str | Column) -> Column:
 
 def month_start(c: str | Column) -> Column:
     return F.trunc(F.to_date(col_(c)), "month")
+
+
+# ISO 8601 text with an optional fraction and a trailing Z (UTC).
+ISO_UTC = r"^\s*(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)Z?\s*$"
+
+
+def parse_iso_utc(c: str | Column) -> Column:
+    """Parse ``yyyy-MM-ddTHH:mm:ss[.ffffff][Z]`` as a wall-clock UTC time; null if invalid."""
+    c = col_(c)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(c, ISO_UTC, i)
+
+    return F.when(c.rlike(ISO_UTC), F.try_make_timestamp_ntz(
+        part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
+        part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("decimal(8,6)")))
