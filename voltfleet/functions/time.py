@@ -17,22 +17,19 @@ def epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-# dd/MM/yyyy HH:mm:ss[.ffffff], as the on-board units send it.
-DAY_FIRST = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)\s*$"
+def _pinned_utc(text: Column, fmt: str) -> Column:
+    """Parse wall-clock text as if it were UTC and return it as ``timestamp_ntz``.
+
+    Appending an explicit zone makes the parse independent of the session
+    time zone (no daylight-saving gaps); invalid text gives null.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(fmt + " X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch())
 
 
 def parse_day_first(c: str | Column) -> Column:
     """Parse ``dd/MM/yyyy HH:mm:ss.ffffff`` keeping microseconds; null if invalid."""
-    c = col_(c)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, DAY_FIRST, i)
-
-    ok = c.rlike(DAY_FIRST)
-    return F.when(ok, F.try_make_timestamp_ntz(
-        part(3).try_cast("int"), part(2).try_cast("int"), part(1).try_cast("int"),
-        part(4).try_cast("int"), part(5).try_cast("int"),
-        part(6).try_cast("decimal(8,6)")))
+    return _pinned_utc(col_(c), "dd/MM/yyyy HH:mm:ss.SSSSSS")
 
 
 def epoch_seconds(c: str | Column) -> Column:
