@@ -46,7 +46,8 @@ def ingest_telemetry(spark: SparkSession, src: str, out: str, checkpoint: str,
         distinct = batch.distinct()
         frames = typed(distinct).filter(F.col("read_ts").isNotNull()).select(*FRAME_COLUMNS)
         bad = distinct.filter(parse_day_first("fechaHoraLecturaDato").isNull())
-        frames.write.mode("overwrite").partitionBy("day", "feed").parquet(f"{out}/frames/batch={batch_id:09d}")
+        (frames.repartition("day", "feed").write.mode("overwrite").partitionBy("day", "feed")
+         .parquet(f"{out}/frames/batch={batch_id:09d}"))
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:09d}")
 
     _run(raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
