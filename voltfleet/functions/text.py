@@ -47,3 +47,10 @@ def company_id(c: str | Column, ids: dict[str, int] | None = None) -> Column:
         expr = (F.when(folded == name, F.lit(cid)) if expr is None
                 else expr.when(folded == name, F.lit(cid)))
     return expr.otherwise(F.lit(None).cast("int"))
+
+
+def title_case(c: str | Column) -> Column:
+    """Title case where every letter after a non-letter is upper case
+    (``initcap`` alone keeps a letter after '/' or '-' lower case)."""
+    lowered = F.lower(squish(c))
+    return F.regexp_replace(F.initcap(F.regexp_replace(lowered, r"([^\p{L}\s])", "$1 ")), r"([^\p{L}\s]) ", "$1")

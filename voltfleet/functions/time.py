@@ -111,3 +111,12 @@ def parse_iso_utc(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_UTC), F.try_make_timestamp_ntz(
         part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
         part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("decimal(8,6)")))
+
+
+def service_clock(day: str | Column, clock: str | Column, rollover_before_s: int = 3 * 3600) -> Column:
+    """Timestamp of a service-day clock time.  Clocks earlier than
+    ``rollover_before_s`` after midnight are past-24-hour times of the same
+    service day and fall on the next calendar day."""
+    micros = time_of_day_micros(clock)
+    ts = F.timestamp_add("MICROSECOND", micros, at_midnight(day))
+    return F.when(micros < F.lit(rollover_before_s * 1_000_000), F.timestamp_add("DAY", F.lit(1), ts)).otherwise(ts)

@@ -1,0 +1,19 @@
+-- Driver, vehicle and crew-piece duty blocks (clocks before 03:00 belong to the next calendar day).
+WITH a AS (SELECT DISTINCT * FROM bus_activity),
+s AS (SELECT Fecha AS day, CodigoBus AS bus_code, Conductor AS driver_id, ViajeLinea AS trip, Descripcion AS stop,
+             CAST(Fecha AS TIMESTAMP) + (HoraLlegada - CAST(CAST(HoraLlegada AS DATE) AS TIMESTAMP))
+             + CASE WHEN HoraLlegada - CAST(CAST(HoraLlegada AS DATE) AS TIMESTAMP) < INTERVAL 3 HOUR
+                    THEN INTERVAL 1 DAY ELSE INTERVAL 0 DAY END AS ts
+      FROM a WHERE CodigoBus IN (SELECT CodigoBus FROM fleet)),
+f AS (SELECT *, CASE WHEN lag(driver_id) OVER w IS NOT DISTINCT FROM driver_id AND row_number() OVER w > 1
+                     THEN 0 ELSE 1 END AS st
+      FROM s WINDOW w AS (PARTITION BY day, bus_code ORDER BY ts, stop NULLS FIRST, trip NULLS FIRST)),
+p AS (SELECT *, sum(st) OVER (PARTITION BY day, bus_code ORDER BY ts, stop NULLS FIRST, trip NULLS FIRST
+                              ROWS UNBOUNDED PRECEDING) AS piece FROM f)
+SELECT 'driver' AS block_type, day, NULL AS bus_code, driver_id, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(DISTINCT trip) AS trips, count(*) AS stops FROM s WHERE driver_id IS NOT NULL GROUP BY day, driver_id
+UNION ALL
+SELECT 'vehicle', day, bus_code, NULL, min(ts), max(ts), count(DISTINCT trip), count(*) FROM s GROUP BY day, bus_code
+UNION ALL
+SELECT 'piece', day, bus_code, any_value(driver_id), min(ts), max(ts), count(DISTINCT trip), count(*)
+FROM p GROUP BY day, bus_code, piece
