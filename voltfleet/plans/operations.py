@@ -17,7 +17,7 @@ from ..operators.joins import asof_join, within_interval
 from ..operators.aggregates import latest_per_key
 from ..operators.windows import number_groups, sessionize
 from ..sources.tables import Tables
-from .telemetry import frames_of
+from .telemetry import frames_of, materialized_frames
 
 TIMELINE_COLUMNS = ["bus_code", "bus_id", "day", "arrival_ts", "planned_ts", "line",
                     "direction", "stop", "driver_id", "driver_name", "trip",
@@ -234,9 +234,13 @@ def stop_ridership_job(spark: SparkSession, root: str) -> DataFrame:
     return stop_ridership(frames_of(t.telemetry_frames), _timeline(t))
 
 
+# Feeds the driver events are built from.
+EVENT_FEEDS = ["EV10", "ALA1", "EV19", "ALA2", "ALA3", "P60"]
+
+
 def driver_events_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return driver_events(frames_of(t.telemetry_frames), _timeline(t))
+    return driver_events(materialized_frames(t.telemetry_frames, EVENT_FEEDS), _timeline(t))
 
 
 def driver_event_summary_job(spark: SparkSession, root: str) -> DataFrame:

@@ -90,6 +90,18 @@ def frames_of(raw: DataFrame) -> DataFrame:
     return load_frames(raw)[0]
 
 
+def materialized_frames(raw: DataFrame, feeds: Sequence[str] | None = None) -> DataFrame:
+    """Typed, deduplicated frames (optionally of some feeds only), written
+    once to the session's checkpoint folder.
+
+    Jobs that read the frames in several branches (one per alarm feed, plus
+    the passes of the ordered operators) then scan this copy instead of
+    re-running the raw scan and the dedup shuffle for every branch.
+    """
+    f = frames_of(raw if not feeds else raw.filter(feed_of().isin(*feeds)))
+    return f.checkpoint(eager=True)
+
+
 def write_frames(frames: DataFrame, path: str) -> None:
     """Write typed frames partitioned by day and feed (one pass per partition)."""
     (frames.repartition("day", "feed").write.mode("overwrite")
