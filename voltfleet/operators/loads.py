@@ -71,3 +71,41 @@ def require_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     if failed:
         raise CheckFailed(f"required columns failed: {failed}")
     return report
+
+
+def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
+    """Select ``schema``'s columns in order: missing ones as typed nulls (or a
+    default expression), present ones cast with ``try_cast``."""
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
+        elif f.name in defaults:
+            cols.append(defaults[f.name].cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def replace_table(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+    """Full refresh with declared types."""
+    w = conform(df, schema).write.mode("overwrite")
+    (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
+
+
+def append_snapshot(df: DataFrame, path: str, stamp_col: str, stamp) -> None:
+    """Append a periodic snapshot stamped with a literal (poll hour, day key)."""
+    df.withColumn(stamp_col, F.lit(stamp)).write.mode("append").partitionBy(stamp_col).parquet(path)
+
+
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """One folder per partition value, one file per folder per run (the rows
+    of a value are brought together before the write)."""
+    df.repartition(*by).write.mode("append").partitionBy(*by).parquet(path)
+
+
+def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = False) -> None:
+    """Flat-file copy for analysts (header, UTF-8)."""
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)

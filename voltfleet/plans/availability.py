@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import ratio
+from ..functions.parse import canonicalize
 from ..functions.time import seconds_between
 from ..operators.intervals import daily_cuts, expand_days
 from ..sources.tables import Tables
@@ -22,10 +23,13 @@ from ..sources.tables import Tables
 CUT_SECONDS = 5 * 3600 + 30 * 60
 
 
+# Ordered relabelling rules for outage types (case-insensitive regex, label).
+OUTAGE_TYPE_RULES = [("siniestro", "Accidente")]
+
+
 def outage_type(c: str | Column = "IssueTypeDet") -> Column:
     """Outage type with road incidents ('siniestro') relabelled as accidents."""
-    t = F.col(c) if isinstance(c, str) else c
-    return F.when(F.lower(t).contains("siniestro"), F.lit("Accidente")).otherwise(t)
+    return canonicalize(c, OUTAGE_TYPE_RULES)
 
 
 def fleet_downtime(outages: DataFrame, as_of: dt.datetime, cut_seconds: int = CUT_SECONDS) -> DataFrame:

@@ -133,3 +133,11 @@ def compact_daily(raw: DataFrame, dst: str, day: str = "file_date", feed_col: st
     summary = summary.checkpoint(eager=True)
     todo.drop(feed_col).repartition(day).write.mode("append").partitionBy(day).parquet(dst)
     return summary
+
+
+def read_xml_records(responses: DataFrame, text_col: str, row_tag: str, schema: T.StructType) -> DataFrame:
+    """Rows of every ``<row_tag>`` element in landed XML responses (SOAP or
+    XML-RPC bodies), typed with ``schema``; one response per input row."""
+    items = F.regexp_extract_all(F.col(text_col), F.lit(rf"(<{row_tag}[\s>].*?</{row_tag}>)"), 1)
+    return (responses.select(F.explode(items).alias("_x"))
+            .select(F.from_xml("_x", schema, {"rowTag": row_tag}).alias("r")).select("r.*"))
