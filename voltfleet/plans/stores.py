@@ -77,3 +77,32 @@ def work_costs(orders: DataFrame, lines: DataFrame, max_depth: int = 8) -> DataF
         F.count_distinct("wo").alias("orders")))
     approvals = orders.select(F.col("wo").alias("root"), F.col("approved").alias("root_approved"))
     return per_root.join(approvals, "root", "left")
+
+
+def inventory_position(movements: DataFrame, purchases: DataFrame, as_of) -> DataFrame:
+    """Per item and warehouse as of a date: received, issued, returned and
+    reserved quantity, stock on hand, average unit cost, stock value and the
+    quantity still on open purchase lines.  Each side is aggregated to one
+    row per item and warehouse before the (full outer) joins.
+
+    movements: warehouse, item, day, kind, quantity, unit_cost.
+    purchases: item, warehouse, receipt_date, quantity.
+    """
+    cutoff = F.lit(as_of)
+    m = (movements.filter(F.col("day") <= cutoff).groupBy("item", "warehouse").agg(
+        F.sum(F.when(F.col("kind") == ISSUE, F.col("quantity"))).alias("issued_qty"),
+        F.sum(F.when(F.col("kind") == RETURN, F.col("quantity"))).alias("returned_qty"),
+        F.sum(F.when(F.col("kind") == RESERVE, F.col("quantity"))).alias("reserved_qty"),
+        F.avg("unit_cost").alias("unit_cost")))
+    received = F.col("receipt_date").isNotNull() & (F.col("receipt_date") <= cutoff)
+    p = purchases.groupBy("item", "warehouse").agg(
+        F.sum(F.when(received, F.col("quantity"))).alias("received_qty"),
+        F.sum(F.when(~received | F.col("receipt_date").isNull(), F.col("quantity"))).alias("open_po_qty"))
+    j = p.join(m, ["item", "warehouse"], "full")
+    def z(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0.0))
+
+    on_hand = z("received_qty") - z("issued_qty") + z("returned_qty")
+    return j.select("item", "warehouse", "received_qty", "issued_qty", "returned_qty", "reserved_qty",
+                    on_hand.alias("on_hand"), (on_hand - z("reserved_qty")).alias("available"), "unit_cost",
+                    (on_hand * F.col("unit_cost")).alias("stock_value"), z("open_po_qty").alias("open_po_qty"))
