@@ -34,3 +34,11 @@ def con(root):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, root, con, name):
     assert_same(JOBS[name](spark, root), con, reference_sql(name))
+
+
+def test_written_frames_read_back_whole(spark, root, tmp_path):
+    frames = telemetry.telemetry_load_job(spark, root)
+    path = str(tmp_path / "frames")
+    telemetry.write_frames(frames, path, files_per_partition=3)
+    back = spark.read.parquet(path).select(*telemetry.FRAME_COLUMNS)
+    assert back.exceptAll(frames).count() == 0 and frames.exceptAll(back).count() == 0

@@ -102,9 +102,17 @@ def materialized_frames(raw: DataFrame, feeds: Sequence[str] | None = None) -> D
     return f.checkpoint(eager=True)
 
 
-def write_frames(frames: DataFrame, path: str) -> None:
-    """Write typed frames partitioned by day and feed (one pass per partition)."""
-    (frames.repartition("day", "feed").write.mode("overwrite")
+def spread_for_write(frames: DataFrame, files_per_partition: int = 8) -> DataFrame:
+    """Group rows by (day, feed) for a partitioned write, with each partition
+    split over ``files_per_partition`` writers by a hash of bus and read time,
+    so a hot feed-day is written by several tasks instead of one."""
+    salt = F.pmod(F.xxhash64("vehicle_id", "read_ts"), F.lit(files_per_partition))
+    return frames.repartition("day", "feed", salt)
+
+
+def write_frames(frames: DataFrame, path: str, files_per_partition: int = 8) -> None:
+    """Write typed frames partitioned by day and feed."""
+    (spread_for_write(frames, files_per_partition).write.mode("overwrite")
      .partitionBy("day", "feed").parquet(path))
 
 

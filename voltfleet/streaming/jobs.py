@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.time import parse_day_first, seconds_between
 from ..operators.aggregates import first_non_null, latest_per_key
-from ..plans.telemetry import FRAME_COLUMNS, typed
+from ..plans.telemetry import FRAME_COLUMNS, spread_for_write, typed
 from ..sources.tables import SCHEMAS
 
 
@@ -33,7 +33,7 @@ def _run(writer) -> None:
 # ------------------------------------------------------- telemetry ingest --
 
 def ingest_telemetry(spark: SparkSession, src: str, out: str, checkpoint: str,
-                     max_files: int | None = None) -> None:
+                     max_files: int | None = None, files_per_partition: int = 2) -> None:
     """Type landed frame files once each; unparseable rows go to the quarantine.
 
     Every micro-batch writes to its own ``batch=<id>`` folder with overwrite, so
@@ -46,7 +46,7 @@ def ingest_telemetry(spark: SparkSession, src: str, out: str, checkpoint: str,
         distinct = batch.distinct()
         frames = typed(distinct).filter(F.col("read_ts").isNotNull()).select(*FRAME_COLUMNS)
         bad = distinct.filter(parse_day_first("fechaHoraLecturaDato").isNull())
-        (frames.repartition("day", "feed").write.mode("overwrite").partitionBy("day", "feed")
+        (spread_for_write(frames, files_per_partition).write.mode("overwrite").partitionBy("day", "feed")
          .parquet(f"{out}/frames/batch={batch_id:09d}"))
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:09d}")
 
