@@ -37,8 +37,9 @@ def price_index(year: Column, p: Column) -> Column:
     return F.round(idx, 9)
 
 
-def hourly_energy_cost(meter: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
-    """Split hourly kWh (columns hour_ts, kwh) into tiers and price each tier."""
+def hourly_energy_cost(meter: DataFrame, tariff: Tariff = Tariff(), keys: tuple[str, ...] = ()) -> DataFrame:
+    """Split hourly kWh (columns hour_ts, kwh, plus any ``keys`` such as the
+    company of the meter) into tiers and price each tier, row by row."""
     t1, t2, over = tier_split("kwh", list(tariff.caps))
     idx = price_index(F.year("hour_ts"), F.lit(tariff.producer_price))
     over_price = F.lit(tariff.scarcity if tariff.spot > tariff.activation else tariff.spot)
@@ -47,7 +48,7 @@ def hourly_energy_cost(meter: DataFrame, tariff: Tariff = Tariff()) -> DataFrame
     d = (d.withColumn("cost1", (tariff.prices[0] - tariff.price_discount) * F.col("index") * F.col("tier1"))
          .withColumn("cost2", (tariff.prices[1] - tariff.price_discount) * F.col("index") * F.col("tier2"))
          .withColumn("overflow_cost", F.col("overflow") * over_price))
-    return d.select("hour_ts", F.col("kwh").cast("double").alias("kwh"), "tier1", "tier2", "overflow",
+    return d.select(*keys, "hour_ts", F.col("kwh").cast("double").alias("kwh"), "tier1", "tier2", "overflow",
                     "index", "cost1", "cost2", "overflow_cost",
                     (F.col("cost1") + F.col("cost2") + F.col("overflow_cost")).alias("total"))
 
@@ -66,3 +67,57 @@ def substation_consumption(readings: DataFrame, max_step: float = 1.5, scale: fl
     kept = d.filter(F.col("delta").between(-max_step, max_step))
     return (kept.groupBy("meter", trunc_hour("ts").alias("hour_ts"))
             .agg((F.sum("delta") * scale).alias("kwh"), F.count(F.lit(1)).alias("deltas")))
+
+
+# Fixed monthly charge per company, and the share of the office bill a company carries.
+FIXED_CHARGE = {233: 161_403.0, 231: 139_021.0}
+OFFICE_SHARE = {231: 0.2}
+
+
+def company_hourly_kwh(resolved_sessions: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Charging energy per company and local clock hour of the session start
+    (sessions already resolved to buses and imputed)."""
+    company = fleet.select(F.col("idVehiculo").alias("bus_id"), F.col("IdEmpresa").alias("company_id"))
+    return (resolved_sessions.join(company, "bus_id")
+            .groupBy("company_id", trunc_hour("start_local").alias("hour_ts"))
+            .agg(F.sum("energy").alias("kwh")))
+
+
+def monthly_energy_bill(hourly_kwh: DataFrame, regulated: DataFrame, reactive: DataFrame | None = None,
+                        office_cost: DataFrame | None = None, tariff: Tariff = Tariff()) -> DataFrame:
+    """Monthly bill per company: tiered energy cost of its hourly charging
+    energy, plus 10 x the month's highest index x kWh, plus four regulated
+    rates per kWh (transmission, distribution D, losses Pr, restrictions R),
+    plus reactive energy x D x M, plus the company's fixed charge and share of
+    the office bill.
+
+    ``regulated``: month, company_id, transmission, d, pr, r, m.
+    ``reactive``: month, company_id, kvarh.  ``office_cost``: month, cost.
+    """
+    hourly = hourly_energy_cost(hourly_kwh, tariff, keys=("company_id",))
+    m = hourly.groupBy(F.trunc("hour_ts", "month").alias("month"), "company_id").agg(
+        F.sum("kwh").alias("kwh"), F.sum("total").alias("energy_cost"), F.max("index").alias("max_index"))
+    m = m.join(F.broadcast(regulated), ["month", "company_id"], "left")
+    if reactive is not None:
+        m = m.join(reactive, ["month", "company_id"], "left")
+    else:
+        m = m.withColumn("kvarh", F.lit(None).cast("double"))
+    if office_cost is not None:
+        m = m.join(office_cost.withColumnRenamed("cost", "office_cost"), "month", "left")
+    else:
+        m = m.withColumn("office_cost", F.lit(None).cast("double"))
+    rates = F.col("transmission") + F.col("d") + F.col("pr") + F.col("r")
+    index_charge = 10.0 * F.col("max_index") * F.col("kwh")
+    bus_cost = F.col("energy_cost") + index_charge + rates * F.col("kwh")
+    reactive_cost = F.coalesce(F.col("kvarh") * F.col("d") * F.col("m"), F.lit(0.0))
+    fixed = F.lit(0.0)
+    share = F.lit(0.0)
+    for cid, amount in FIXED_CHARGE.items():
+        fixed = F.when(F.col("company_id") == cid, F.lit(amount)).otherwise(fixed)
+    for cid, s in OFFICE_SHARE.items():
+        share = F.when(F.col("company_id") == cid, F.lit(s)).otherwise(share)
+    office = share * F.coalesce(F.col("office_cost"), F.lit(0.0))
+    return m.select("month", "company_id", "kwh", "energy_cost", "max_index", index_charge.alias("index_charge"),
+                    (rates * F.col("kwh")).alias("regulated_cost"), bus_cost.alias("bus_cost"),
+                    reactive_cost.alias("reactive_cost"), office.alias("office_share"), fixed.alias("fixed_charge"),
+                    (bus_cost + reactive_cost + office + fixed).alias("total"))
