@@ -46,3 +46,57 @@ def vacation_liability(contracts: DataFrame, as_of: dt.date) -> DataFrame:
     return contracts.filter("active").select(
         "employee", "hire", days.alias("days_employed"), F.col("unpaid").cast("long").alias("unpaid"),
         F.col("taken").cast("long").alias("taken"), round_half_away(owed, 2).alias("liability"))
+
+
+# Generations by first birth year, and tenure bands by completed months.
+GENERATION_EDGES, GENERATION_NAMES = [1928, 1946, 1965, 1981, 1997], ["Silenciosa", "Baby boomer", "X",
+                                                                         "Millennial", "Z"]
+TENURE_EDGES, TENURE_NAMES = [0, 12, 36, 60, 120], ["<1", "1-3", "3-5", "5-10", "10+"]
+# Ages from which an employee is near pension, by sex.
+PENSION_NEAR = {"M": 61, "F": 56}
+
+
+def demographics(employees: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Per company and month start: head count, mean age (by calendar year),
+    generation and tenure band counts, employees near pension and dependants.
+
+    employees: employee, company_id, sex, birth_date, hire_date, exit_date, dependants.
+    Active in a month: hired on or before its first day and not gone before it.
+    """
+    from ..functions.parse import band
+    spine = F.array(*[F.lit(m) for m in months])
+    active = F.filter(spine, lambda m: (F.col("hire_date") <= m)
+                      & (F.col("exit_date").isNull() | (F.col("exit_date") >= m)))
+    e = employees.withColumn("month", F.explode(active))
+    age = F.year("month") - F.year("birth_date")
+    tenure = F.floor(F.months_between("month", "hire_date")).cast("int")
+    near = F.coalesce(age >= F.when(F.col("sex") == "M", PENSION_NEAR["M"]).otherwise(PENSION_NEAR["F"]), F.lit(False))
+    e = (e.withColumn("age", age).withColumn("generation", band(F.year("birth_date"), GENERATION_EDGES, GENERATION_NAMES))
+         .withColumn("tenure_band", band(tenure, TENURE_EDGES, TENURE_NAMES)).withColumn("near", near))
+    aggs = [F.count(F.lit(1)).alias("employees"), F.avg("age").alias("avg_age"),
+            F.avg(tenure).alias("avg_tenure_months"), F.count_if("near").alias("near_pension"),
+            F.sum("dependants").alias("dependants")]
+    aggs += [F.count_if(F.col("generation") == g).alias("gen_" + g.lower().replace(" ", "_")) for g in GENERATION_NAMES]
+    aggs += [F.count_if(F.col("tenure_band") == t).alias(f"tenure_{i}") for i, t in enumerate(TENURE_NAMES)]
+    return e.groupBy("company_id", "month").agg(*aggs)
+
+
+def employee_dimension(employees: DataFrame, insurers: DataFrame, city: str) -> DataFrame:
+    """One row per employee: title-cased name, normalized home address, a
+    column per insurer kind (attribute-value rows pivoted) and a turnover flag
+    for employees hired again after leaving.
+
+    employees: employee, name, address, company_id, hire_date, exit_date, exit_reason, rehired.
+    insurers: employee, kind, insurer.
+    """
+    from ..functions.parse import normalize_address
+    from ..functions.text import title_case
+    kinds = ["EPS", "AFP", "ARL"]
+    wide = insurers.groupBy("employee").pivot("kind", kinds).agg(F.max("insurer"))
+    base = employees.select("employee", title_case("name").alias("name"),
+                            normalize_address("address", city=city).alias("home_address"), "company_id", "hire_date",
+                            "exit_date", F.coalesce("exit_reason", F.lit("Activo")).alias("exit_reason"),
+                            F.coalesce("rehired", F.lit(False)).alias("turnover"))
+    return base.join(wide, "employee", "left").select(
+        "employee", "name", "home_address", "company_id", "hire_date", "exit_date", "exit_reason", "turnover",
+        *[F.col(k).alias(k.lower()) for k in kinds])
