@@ -47,9 +47,10 @@ def procurement(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("days_late") > 0).alias("late_receipts"))
 
 
-def root_orders(orders: DataFrame, max_depth: int = 8) -> DataFrame:
+def root_orders(orders: DataFrame, max_depth: int = 3) -> DataFrame:
     """Map every work order to its root by following parent links (a fixed
-    number of self joins; each one halves the remaining path).
+    number of self joins; each one doubles the path length covered, so the
+    default of 3 resolves hierarchies up to 8 levels deep).
 
     Input: wo, parent.  Output: wo, root.
     """
@@ -61,7 +62,7 @@ def root_orders(orders: DataFrame, max_depth: int = 8) -> DataFrame:
     return links.withColumnRenamed("up", "root")
 
 
-def work_costs(orders: DataFrame, lines: DataFrame, max_depth: int = 8) -> DataFrame:
+def work_costs(orders: DataFrame, lines: DataFrame, max_depth: int = 3) -> DataFrame:
     """Service, material and labour cost per root work order, with the root's
     approval date.  Input: orders (wo, parent, approved), lines (wo, kind, cost)."""
     roots = root_orders(orders, max_depth)
