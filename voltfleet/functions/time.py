@@ -120,3 +120,13 @@ def service_clock(day: str | Column, clock: str | Column, rollover_before_s: int
     micros = time_of_day_micros(clock)
     ts = F.timestamp_add("MICROSECOND", micros, at_midnight(day))
     return F.when(micros < F.lit(rollover_before_s * 1_000_000), F.timestamp_add("DAY", F.lit(1), ts)).otherwise(ts)
+
+
+def wall_clock(value) -> Column:
+    """A Python ``datetime`` (or date) as a ``timestamp_ntz`` literal.
+
+    ``F.lit(datetime)`` would build a session-zone timestamp, which compares
+    with wall-clock columns shifted by the zone offset.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import ratio
 from ..functions.parse import canonicalize
-from ..functions.time import seconds_between
+from ..functions.time import seconds_between, wall_clock
 from ..operators.intervals import daily_cuts, expand_days
 from ..sources.tables import Tables
 
@@ -35,7 +35,7 @@ def outage_type(c: str | Column = "IssueTypeDet") -> Column:
 def fleet_downtime(outages: DataFrame, as_of: dt.datetime, cut_seconds: int = CUT_SECONDS) -> DataFrame:
     """One row per outage and daily cut it spans, with the seconds assigned to it."""
     o = (outages.filter(F.col("SystemName").isNull() | (F.trim("SystemName") != ""))
-         .withColumn("end_ts", F.coalesce(F.col("IssueDateClosed"), F.lit(as_of)))
+         .withColumn("end_ts", F.coalesce(F.col("IssueDateClosed"), wall_clock(as_of)))
          .filter(F.col("end_ts") >= F.col("DateCreated")))
     cuts = daily_cuts(o, "DateCreated", "end_ts", cut_seconds)
     next_cut = F.timestamp_add("DAY", F.lit(1), F.col("cut_ts"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parse import concat_key
-from ..functions.time import at_midnight
+from ..functions.time import at_midnight, seconds_between
 from ..operators.aggregates import latest_per_key
 from ..operators.reshape import union_distinct
 
@@ -34,8 +34,7 @@ def shift_roster(grid: DataFrame, shifts: DataFrame, day_cols: Sequence[str]) ->
     end = F.timestamp_add("SECOND", F.col("end_s"), at_midnight("day"))
     end = F.when(F.col("overnight"), F.timestamp_add("DAY", F.lit(1), end)).otherwise(end)
     return best.select("person", "day", "code", start.alias("shift_start"), end.alias("shift_end"),
-                       ((F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 3.6e9)
-                       .alias("hours"))
+                       (seconds_between(start, end) / 3600.0).alias("hours"))
 
 
 def third_party_dimension(ledgers: Sequence[DataFrame], company_maps: Sequence[dict | None],

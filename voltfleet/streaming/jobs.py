@@ -9,7 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.time import parse_day_first, seconds_between
+from ..functions.time import epoch, epoch_micros, parse_day_first, seconds_between
+
+
+def event_time(c: str) -> F.Column:
+    """Watermark column for a wall-clock time: a ``timestamp`` whose instant is
+    the wall clock read as UTC, so windows and watermarks do not depend on the
+    session time zone."""
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def wall_clock_of(c: F.Column) -> F.Column:
+    """Back from an ``event_time`` instant to the wall-clock ``timestamp_ntz``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch())
 from ..operators.aggregates import first_non_null, latest_per_key
 from ..plans.telemetry import FRAME_COLUMNS, spread_for_write, typed
 from ..sources.tables import SCHEMAS
@@ -74,7 +86,7 @@ def dedup_sessions(spark: SparkSession, src: str, out: str, checkpoint: str,
     """Drop repeated transactions of overlapping API re-reads; state is kept
     only for ``horizon`` of event time (start time)."""
     s = _source(spark, "charge_sessions", src)
-    d = (s.withColumn("_event", F.col("StartAt").cast("timestamp")).withWatermark("_event", horizon)
+    d = (s.withColumn("_event", event_time("StartAt")).withWatermark("_event", horizon)
          .dropDuplicatesWithinWatermark(["TransactionId"]))
     rows = d.select(F.col("TransactionId").alias("transaction_id"), F.col("StartAt").alias("start_utc"),
                     F.col("EndAt").alias("end_utc"), F.col("InitialSoCPercent").alias("initial_soc"),
@@ -101,13 +113,13 @@ def hourly_frame_counts(spark: SparkSession, src: str, out: str, checkpoint: str
     t = typed(raw).filter(F.col("read_ts").isNotNull() & F.col("sent_ts").isNotNull())
     lag_s = seconds_between("read_ts", "sent_ts")
     t = t.filter(lag_s <= horizon_days * 86_400).withColumn("_late", lag_s > late_s)
-    ev = (t.withColumn("_event", F.col("read_ts").cast("timestamp"))
+    ev = (t.withColumn("_event", event_time("read_ts"))
           .withWatermark("_event", f"{horizon_days} days {clock_skew}"))
     agg = ev.groupBy("feed", F.window("_event", "1 hour"), "vehicle_id").agg(
         F.count(F.lit(1)).alias("frames"), F.count_if("_late").alias("late_frames"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("feed", F.col("window.start").cast("timestamp_ntz").alias("hour_start"), "vehicle_id",
+        (batch.select("feed", wall_clock_of(F.col("window.start")).alias("hour_start"), "vehicle_id",
                       "frames", "late_frames", F.lit(batch_id).cast("long").alias("batch_id"))
          .write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id:09d}"))
 
@@ -129,7 +141,7 @@ def fault_episode_stream(spark: SparkSession, src: str, out: str, checkpoint: st
     """Charger fault episodes per connector and description, each published
     once after it closed (no event for ``gap_s``) plus the hold-back."""
     f = _source(spark, "charger_faults", src)
-    e = (f.withColumn("_event", F.col("ErrorTimestamp").cast("timestamp")).withWatermark("_event", hold_back)
+    e = (f.withColumn("_event", event_time("ErrorTimestamp")).withWatermark("_event", hold_back)
          .dropDuplicatesWithinWatermark(["Id"])
          .withColumn("_tx", F.when(F.trim("TransactionId") != "", F.col("TransactionId"))))
     order = F.struct("ErrorTimestamp", "Id")
@@ -252,7 +264,7 @@ def charge_state_stream(spark: SparkSession, src: str, out: str, checkpoint: str
     of that night's window (06:00 next morning) plus a day.
     """
     p = night_polls(_source(spark, "charging_polls", src))
-    p = p.withColumn("_event", F.col("FechaActual").cast("timestamp")).withWatermark("_event", "1 day")
+    p = p.withColumn("_event", event_time("FechaActual")).withWatermark("_event", "1 day")
 
     def step(key, batches, state):
         if state.hasTimedOut:
@@ -284,7 +296,7 @@ def low_battery_alerts(spark: SparkSession, src: str, out: str, checkpoint: str,
     keep = (soc > 0) & (soc <= low) & F.hour("FechaActual").between(*hours)
     if excluded:
         keep = keep & ~F.col("idVehiculo").isin(*excluded)
-    a = (p.filter(keep).withColumn("_event", F.col("FechaActual").cast("timestamp"))
+    a = (p.filter(keep).withColumn("_event", event_time("FechaActual"))
          .withWatermark("_event", "1 day").dropDuplicatesWithinWatermark(["idVehiculo", "FechaActual"]))
     rows = a.select(F.col("idVehiculo").alias("bus_id"), F.col("FechaActual").alias("poll_ts"),
                     soc.alias("soc"), F.concat(soc.cast("string"), F.lit("%")).alias("soc_text"))
