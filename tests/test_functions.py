@@ -127,3 +127,34 @@ def test_read_xml_records(spark):
     schema = T.StructType([T.StructField("Id", T.LongType()), T.StructField("Name", T.StringType())])
     got = read_xml_records(col(spark, [body]), "x", "r", schema).collect()
     assert [tuple(r) for r in got] == [(1, "A"), (2, None)]
+
+
+def test_flatten_records_keeps_parents(spark):
+    # Made-up charger payload for the test: two units, one without chargers.
+    rows = [("U1", [("C1", [(1, "Available"), (2, "Charging")]), ("C2", [])]), ("U2", [])]
+    df = spark.createDataFrame(rows, "unit string, chargers array<struct<name string, "
+                                     "connectors array<struct<id int, status string>>>>")
+    flat = reshape.flatten_records(df, ["chargers", "connectors"], keep=["unit"])
+    assert flat.columns == ["unit", "chargers_name", "connectors_id", "connectors_status"]
+    assert sorted(tuple(r) for r in flat.collect()) == sorted([
+        ("U1", "C1", 1, "Available"), ("U1", "C1", 2, "Charging"), ("U1", "C2", None, None),
+        ("U2", None, None, None)])
+
+
+def test_enrich_from_cache_lists_missing(spark):
+    df = spark.createDataFrame([(1, "CALLE 1"), (2, "CALLE 2"), (3, None), (4, "CALLE 2")], "e int, addr string")
+    cache = spark.createDataFrame([("CALLE 1", 4.6, -74.1)], "addr string, lat double, lon double")
+    enriched, todo = reshape.enrich_from_cache(df, cache, "addr", ["lat", "lon"])
+    assert enriched.count() == 4 and enriched.filter("lat IS NOT NULL").count() == 1
+    assert [r.addr for r in todo.collect()] == ["CALLE 2"]
+
+
+def test_transpose_series_and_number_rows(spark):
+    rep = spark.createDataFrame([("IPP", 150.0, None), ("TRM", 3900.0, 3950.0)],
+                                "label string, `2024-01` double, `2024-02` double")
+    got = sorted(tuple(r) for r in reshape.transpose_series(rep, "label", ["2024-01", "2024-02"]).collect())
+    assert got == [("IPP", dt.date(2024, 1, 1), 150.0), ("IPP", dt.date(2024, 2, 1), None),
+                   ("TRM", dt.date(2024, 1, 1), 3900.0), ("TRM", dt.date(2024, 2, 1), 3950.0)]
+    df = spark.createDataFrame([(1, 1), (1, 2), (1, 3), (2, 1)], "k int, v int")
+    labels = {(r.k, r.v): r.position for r in reshape.number_rows(df, ["k"], ["v"]).collect()}
+    assert labels == {(1, 1): "first", (1, 2): "middle", (1, 3): "last", (2, 1): "only"}

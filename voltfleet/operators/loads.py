@@ -109,3 +109,11 @@ def export_csv(df: DataFrame, path: str, sep: str = ",", single_file: bool = Fal
     """Flat-file copy for analysts (header, UTF-8)."""
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+
+
+def truncate_reload(df: DataFrame, table: str) -> None:
+    """Replace the rows of a catalog table while keeping its definition
+    (columns are matched by position, types by the table)."""
+    spark = df.sparkSession
+    target = spark.table(table)
+    conform(df.toDF(*target.columns), target.schema).write.insertInto(table, overwrite=True)

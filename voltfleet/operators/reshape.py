@@ -95,3 +95,51 @@ def date_ranges(spark, start: dt.date, end: dt.date, step: str = "day") -> DataF
     nxt = F.date_add(F.add_months("range_start", {"day": 0, "year": 12, "two_months": 2}[step]),
                      1 if step == "day" else 0)
     return s.select("range_start", F.least(F.date_sub(nxt, 1), F.lit(end)).alias("range_end"))
+
+
+def flatten_records(df: DataFrame, path: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Flatten nested arrays of structs level by level (e.g. unit > charger >
+    connector), keeping the ``keep`` parent fields on every child row; a
+    parent without children keeps one row with null child fields."""
+    out = df.select(*keep, F.col(path[0]).alias("_node"))
+    parents = list(keep)
+    for level, field in enumerate(path[1:], start=1):
+        node_fields = [f for f in out.schema["_node"].dataType.elementType.fieldNames() if f != field]
+        out = out.select(*parents, F.explode_outer("_node").alias("_item"))
+        prefix = path[level - 1]
+        out = out.select(*parents, *[F.col(f"_item.{f}").alias(f"{prefix}_{f}") for f in node_fields],
+                         F.col(f"_item.{field}").alias("_node"))
+        parents += [f"{prefix}_{f}" for f in node_fields]
+    last = path[-1]
+    leaf = out.select(*parents, F.explode_outer("_node").alias("_item"))
+    leaf_fields = leaf.schema["_item"].dataType.fieldNames()
+    return leaf.select(*parents, *[F.col(f"_item.{f}").alias(f"{last}_{f}") for f in leaf_fields])
+
+
+def enrich_from_cache(df: DataFrame, cache: DataFrame, key: str, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Attach cached values (e.g. coordinates of a normalized address) and
+    list the distinct keys the cache does not hold yet, to be looked up."""
+    cached = cache.select(key, *fields).dropDuplicates([key])
+    enriched = df.join(cached, key, "left")
+    todo = df.select(key).filter(F.col(key).isNotNull()).distinct().join(cached.select(key), key, "left_anti")
+    return enriched, todo
+
+
+def transpose_series(report: DataFrame, label_col: str, month_cols: Sequence[str], month_format: str = "yyyy-MM",
+                     value_name: str = "value") -> DataFrame:
+    """A report with months across (one column per month) as a dated series:
+    one row per label and month, the month parsed from the column header."""
+    long = report.unpivot([label_col], list(month_cols), "_month", value_name)
+    return long.select(label_col, F.try_to_date("_month", month_format).alias("month"), value_name)
+
+
+def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sequence number, group size and a first / middle / last (or only) label."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(*by).orderBy(*order)
+    size = F.count(F.lit(1)).over(Window.partitionBy(*by))
+    n = F.row_number().over(w)
+    out = df.withColumn("seq", n).withColumn("group_size", size)
+    label = (F.when(F.col("group_size") == 1, "only").when(F.col("seq") == 1, "first")
+             .when(F.col("seq") == F.col("group_size"), "last").otherwise("middle"))
+    return out.withColumn("position", label)
