@@ -100,3 +100,22 @@ def employee_dimension(employees: DataFrame, insurers: DataFrame, city: str) ->
     return base.join(wide, "employee", "left").select(
         "employee", "name", "home_address", "company_id", "hire_date", "exit_date", "exit_reason", "turnover",
         *[F.col(k).alias(k.lower()) for k in kinds])
+
+
+def leave_and_overtime(absences: DataFrame, payroll: DataFrame) -> DataFrame:
+    """Per employee and day: absence kind (sick leave carries its diagnosis)
+    and overtime hours, accrued in the month before they were paid.
+
+    absences: employee, kind, diagnosis, date_from, date_to (distinct rows are
+    one absence; repeats in the history are collapsed).
+    payroll: employee, paid_on, overtime_hours.
+    """
+    a = expand_days(absences.distinct(), "date_from", "date_to").select(
+        "employee", "day", "kind", F.when(F.col("kind") == "sick", F.col("diagnosis")).alias("diagnosis"))
+    a = a.groupBy("employee", "day").agg(F.min("kind").alias("absence_kind"), F.min("diagnosis").alias("diagnosis"))
+    p = (payroll.withColumn("day", F.add_months("paid_on", -1))
+         .groupBy("employee", "day").agg(F.sum("overtime_hours").alias("overtime_hours")))
+    j = a.join(p, ["employee", "day"], "full")
+    return j.select("employee", "day", "absence_kind", "diagnosis",
+                    (F.col("absence_kind") == "sick").alias("sick_leave"),
+                    F.coalesce("overtime_hours", F.lit(0.0)).alias("overtime_hours"))
