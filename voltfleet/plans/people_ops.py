@@ -49,3 +49,24 @@ def third_party_dimension(ledgers: Sequence[DataFrame], company_maps: Sequence[d
     one = latest_per_key(merged, ["company_id", "third_party_id"], ["name", "country"])
     key = concat_key("company_id", F.lpad(F.col("third_party_id").cast("string"), id_width, "0"))
     return one.select(key.alias("third_party_key"), "company_id", "third_party_id", "name", "country")
+
+
+def report_mappings(sheets: Sequence[tuple[DataFrame, Sequence[int]]]) -> DataFrame:
+    """Account-to-report-line maps, one copy per company of each sheet.
+
+    Each sheet (code, level1, level2, cost_centre) is replicated for its
+    companies by exploding a literal company list (no cross join).  Keys:
+    ``account_key`` = company and code; ``budget_key`` adds the cost centre
+    when the line has one; ``by_cost_centre`` flags accounts budgeted per
+    cost centre (any of their lines has one).
+    """
+    out = None
+    for rows, companies in sheets:
+        part = rows.distinct().withColumn("company_id", F.explode(F.array(*[F.lit(c) for c in companies])))
+        out = part if out is None else out.unionByName(part)
+    out = out.withColumn("account_key", concat_key("company_id", "code")).withColumn(
+        "budget_key", F.when(F.col("cost_centre").isNull(), concat_key("company_id", "code"))
+        .otherwise(concat_key("company_id", "code", "cost_centre")))
+    flags = out.groupBy("account_key").agg(F.max(F.col("cost_centre").isNotNull()).alias("by_cost_centre"))
+    return out.join(flags, "account_key").select("company_id", "code", "level1", "level2", "cost_centre",
+                                                 "account_key", "budget_key", "by_cost_centre")
