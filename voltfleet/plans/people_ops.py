@@ -70,3 +70,38 @@ def report_mappings(sheets: Sequence[tuple[DataFrame, Sequence[int]]]) -> DataFr
     flags = out.groupBy("account_key").agg(F.max(F.col("cost_centre").isNotNull()).alias("by_cost_centre"))
     return out.join(flags, "account_key").select("company_id", "code", "level1", "level2", "cost_centre",
                                                  "account_key", "budget_key", "by_cost_centre")
+
+
+def ledger_facts(entries: DataFrame, budget: DataFrame, mappings: DataFrame,
+                 excluded_status: str = "annulled") -> DataFrame:
+    """Actual and budget per company, account, cost centre and month with the
+    account's report lines.
+
+    Entries and budget meet on a report key that includes the cost centre
+    only for accounts budgeted by cost centre; for the others the cost centre
+    is dropped from the key and the output.  Flagged (annulled) entries are
+    left out.  Money is summed as decimals.
+
+    entries: company_id, code, cost_centre, day, status, debit, credit.
+    budget: company_id, code, cost_centre, month, amount.
+    mappings: the output of ``report_mappings``.
+    """
+    accounts = mappings.select("company_id", "code", "level1", "level2", "by_cost_centre").dropDuplicates(
+        ["company_id", "code"])
+
+    def keyed(df: DataFrame) -> DataFrame:
+        j = df.join(accounts, ["company_id", "code"], "left")
+        return j.withColumn("cost_centre", F.when(F.coalesce("by_cost_centre", F.lit(False)), F.col("cost_centre")))
+
+    money = (F.col("debit") - F.coalesce(F.col("credit"), F.lit(0.0))).cast("decimal(38,4)")
+    actual = (keyed(entries.filter(~F.coalesce(F.col("status") == excluded_status, F.lit(False))))
+              .groupBy("company_id", "code", "cost_centre", F.trunc("day", "month").alias("month"))
+              .agg(F.sum(money).cast("double").alias("actual")))
+    planned = (keyed(budget).groupBy("company_id", "code", "cost_centre", "month")
+               .agg(F.sum(F.col("amount").cast("decimal(38,4)")).cast("double").alias("budget")))
+    keys = ["company_id", "code", "cost_centre", "month"]
+    cond = [actual[k].eqNullSafe(planned[k]) for k in keys]
+    j = actual.join(planned, cond, "full").select(
+        *[F.coalesce(actual[k], planned[k]).alias(k) for k in keys], "actual", "budget")
+    return j.join(accounts.select("company_id", "code", "level1", "level2"), ["company_id", "code"], "left").select(
+        "company_id", "code", "cost_centre", "month", "level1", "level2", "actual", "budget")
