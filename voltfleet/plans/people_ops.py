@@ -86,8 +86,9 @@ def ledger_facts(entries: DataFrame, budget: DataFrame, mappings: DataFrame,
     budget: company_id, code, cost_centre, month, amount.
     mappings: the output of ``report_mappings``.
     """
-    accounts = mappings.select("company_id", "code", "level1", "level2", "by_cost_centre").dropDuplicates(
-        ["company_id", "code"])
+    accounts = mappings.groupBy("company_id", "code").agg(
+        F.min("level1").alias("level1"), F.min("level2").alias("level2"),
+        F.max("by_cost_centre").alias("by_cost_centre"))
 
     def keyed(df: DataFrame) -> DataFrame:
         j = df.join(accounts, ["company_id", "code"], "left")
@@ -100,7 +101,8 @@ def ledger_facts(entries: DataFrame, budget: DataFrame, mappings: DataFrame,
     planned = (keyed(budget).groupBy("company_id", "code", "cost_centre", "month")
                .agg(F.sum(F.col("amount").cast("decimal(38,4)")).cast("double").alias("budget")))
     keys = ["company_id", "code", "cost_centre", "month"]
-    cond = [actual[k].eqNullSafe(planned[k]) for k in keys]
+    cond = [actual[k] == planned[k] for k in ("company_id", "code", "month")]
+    cond.append(actual["cost_centre"].eqNullSafe(planned["cost_centre"]))
     j = actual.join(planned, cond, "full").select(
         *[F.coalesce(actual[k], planned[k]).alias(k) for k in keys], "actual", "budget")
     return j.join(accounts.select("company_id", "code", "level1", "level2"), ["company_id", "code"], "left").select(

@@ -17,8 +17,8 @@ def stock_movements(lines: DataFrame) -> DataFrame:
 
     Input: warehouse, item, day, kind, quantity, unit_cost.
     """
-    sign = F.when(F.col("kind") == RETURN, -1.0).when(F.col("kind") == ISSUE, 1.0).otherwise(0.0)
-    qty = F.col("quantity") * sign
+    qty = (F.when(F.col("kind") == RETURN, -F.col("quantity")).when(F.col("kind") == ISSUE, F.col("quantity"))
+           .otherwise(F.lit(0.0)))
     return lines.groupBy("warehouse", "item", "day").agg(
         F.sum(F.when(F.col("kind") == ISSUE, F.col("quantity"))).alias("issued_qty"),
         F.sum(F.when(F.col("kind") == RETURN, F.col("quantity"))).alias("returned_qty"),
