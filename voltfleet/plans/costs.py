@@ -59,6 +59,7 @@ def substation_consumption(readings: DataFrame, max_step: float = 1.5, scale: fl
 
     Deltas are taken within a meter and calendar day in time order; steps
     beyond ``max_step`` either way are treated as implausible and ignored.
+    Readings without a meter id give no delta.
     """
     r = readings.withColumn("day", F.to_date("ts"))
     bucket = time_bucket("ts", bucket_seconds) if bucket_seconds else None
