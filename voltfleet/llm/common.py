@@ -56,23 +56,27 @@ def _powers(n: int, base: int) -> np.ndarray:
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+_LETTER_OR_DIGIT = _LETTER.copy()
+_LETTER_OR_DIGIT[48:58] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def letter_words(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Find the letter words of a buffer of texts.
+def hashed_words(raw: np.ndarray, starts: np.ndarray, digits: bool = False
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Find the words of a buffer of texts.
 
     Returns each word's start and end in the buffer, the number of its text,
     and a 64-bit hash of its bytes with A-Z lower-cased.  Words are runs of
-    ASCII letters and non-ASCII bytes; they never cross texts.
+    ASCII letters, non-ASCII bytes and, if asked for, ASCII digits; they never
+    cross texts.
     """
     n = len(raw)
     if not n:
         none = np.zeros(0, np.int64)
         return none, none, none, none.astype(np.uint64)
-    inside = _LETTER[raw]
+    inside = (_LETTER_OR_DIGIT if digits else _LETTER)[raw]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = starts[:-1][starts[:-1] < n]
