@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from voltfleet.llm.common import materialize, slices, table, utf8
 
 LENGTH, GRAM = 200, 24
+PART_BYTES = 1 << 20  # suffixes are sorted in parts of about this size, k-grams kept together
 UNITS = "array<struct<lo: int, n: int, gram: long, unit: long>>"
 
 
@@ -85,16 +86,20 @@ def units(text: Column, length: int) -> Column:
 
 def suffix_ranks(raw: np.ndarray, length: int) -> np.ndarray:
     """Rank of every position's next ``length`` bytes in byte order, equal for equal strings (prefix doubling)."""
-    n = len(raw) - length + 1
-    if n <= 0:
+    if len(raw) < length:
         return np.zeros(0, np.int64)
-    rank, m = raw.astype(np.int64), 1
+    seen = np.bincount(raw, minlength=256) > 0
+    rank, m = (np.cumsum(seen) - 1)[raw], 1
     while m < length:
-        step = min(m, length - m)
-        rank = rank[:len(rank) - step] * (int(rank.max()) + 1) + rank[step:]
-        m += step
-        if m >= 4:  # up to four bytes are their own rank's order
-            rank = np.unique(rank, return_inverse=True)[1]
+        # join as many neighbouring ranks as fit into one integer, the last ones overlapping
+        bits = max(1, int(rank.max()).bit_length())
+        reach = min(length, m * max(2, 62 // bits))
+        at = [*range(0, reach - m, m), reach - m]
+        n = len(rank) - at[-1]
+        joined = rank[:n]
+        for offset in at[1:]:
+            joined = joined << bits | rank[offset:offset + n]
+        rank, m = np.unique(joined, return_inverse=True)[1], reach
     return rank
 
 
@@ -125,6 +130,14 @@ def _match_edges(length: int, keep_first: bool):
         if not rows.num_rows:
             return
         rows = rows.combine_chunks().sort_by([("doc_id", "ascending"), ("content", "ascending"), ("lo", "ascending")])
+        gram = rows["gram"].to_numpy()
+        parts = rows["bytes"].nbytes // PART_BYTES + 1
+        for part in range(parts):
+            yield from match_part(rows.filter(pa.array(gram % parts == part)).combine_chunks())
+
+    def match_part(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not rows.num_rows:
+            return
         pieces = rows["bytes"].combine_chunks()
         pieces = pieces if isinstance(pieces, pa.Array) else pa.concat_arrays(pieces.chunks)
         pieces = pieces.cast(pa.large_binary())
@@ -182,6 +195,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut = own.select("doc_id", "content", F.inline(units(F.col("text"), length)))
     grams = (cut.groupBy("gram").agg(F.count("*").alias("copies"), F.min("unit").alias("u"), F.max("unit").alias("v"))
              .where("copies > 1").select("gram", (F.col("u") == F.col("v")).alias("whole")))
+    grams = materialize(grams, "repeats")  # read back, so that the join may split a k-gram found in very many texts
     cut = materialize(cut.join(grams, "gram"), "repeats")
     place = F.struct("doc_id", "content", "lo")
     variants = materialize(cut.groupBy("gram", "unit").agg(
