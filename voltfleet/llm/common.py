@@ -93,3 +93,15 @@ def hashed_words(raw: np.ndarray, starts: np.ndarray, digits: bool = False
     hashed *= np.uint64(0xBF58476D1CE4E5B9)
     hashed ^= hashed >> np.uint64(32)
     return begin, end, np.searchsorted(starts, begin, side="right") - 1, hashed
+
+
+def words_of(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The bytes of many texts and their :func:`hashed_words`, worked out in slices to bound memory."""
+    raw, starts = utf8(texts)
+    columns, done = ([], [], [], []), 0
+    for part in slices(texts, 1 << 20):
+        own, own_starts = utf8(part)
+        for column, values, shift in zip(columns, hashed_words(own, own_starts), (starts[done], starts[done], done, None)):
+            column.append(values if shift is None else values + shift)
+        done += len(part)
+    return raw, *(np.concatenate(c) if c else np.zeros(0, np.int64) for c in columns)

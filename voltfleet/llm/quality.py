@@ -57,10 +57,13 @@ def fit_grades(texts: pa.Array, grades: np.ndarray, top: int = 1, steps: int = 2
 
     There are at least ``top`` thresholds, whatever grades occur.
     """
-    grades = np.asarray(grades, np.int64)
+    grades, parts, n = np.asarray(grades, np.int64), [], 0
     top = max(top, int(grades.max(initial=0)))
-    text, feature, value = features(texts)
-    n = len(texts)
+    for part in slices(texts, 1 << 20):
+        text, feature, value = features(part)
+        parts.append((text + n, feature, value))
+        n += len(part)
+    text, feature, value = map(np.concatenate, zip(*parts)) if parts else features(texts)
     share = np.clip([np.mean(grades <= k) if n else 0.5 for k in range(top)], 0.01, 0.99)
     cuts = np.log(share / (1 - share))
     p = [np.zeros(WORD_FEATURES + PAIR_FEATURES), np.append(cuts[:1], np.log(np.maximum(np.diff(cuts), 0.1)))]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltfleet.llm.common import hashed_words, slices, table, utf8
+from voltfleet.llm.common import slices, table, words_of
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, WORD_DIM, CHAR_DIM = 8, 8, 6
@@ -40,15 +40,13 @@ class Words:
     """The distinct words of a buffer of texts, with their character bigrams, and the windows over them."""
 
     def __init__(self, texts: pa.Array) -> None:
-        raw, starts = utf8(texts)
-        begin, end, text_of, hashed = hashed_words(raw, starts)
+        raw, begin, end, text_of, hashed = words_of(texts)
         self.hashes, first, self.word = np.unique(hashed, return_index=True, return_inverse=True)
         begin, size = begin[first], (end - begin)[first]
         self.size, self.first = size, np.cumsum(size) - size
         at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        low = raw | np.uint8(32)
-        before = np.where(np.arange(len(at)) == np.repeat(self.first, size), 0, low[at - 1]).astype(np.int64)
-        self.bigrams = (before * 257 + low[at]) % BIGRAMS
+        before = np.where(np.arange(len(at)) == np.repeat(self.first, size), 0, raw[at - 1] | np.uint8(32)).astype(np.int64)
+        self.bigrams = (before * 257 + (raw[at] | np.uint8(32))) % BIGRAMS
         self.n_words = np.bincount(text_of, minlength=len(texts))
         self.start, self.text = _windows(self.n_words)
 
