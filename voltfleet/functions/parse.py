@@ -70,6 +70,13 @@ def concat_key(*cols: str | Column) -> Column:
     return F.concat(*[col_(c).cast("string") for c in cols]).try_cast("long")
 
 
+def fixed_width(c: str | Column, width: int) -> Column:
+    """A whole number as text of exactly ``width`` digits; a longer one raises an error instead of being cut."""
+    text = col_(c).cast("string")
+    return F.when(F.length(text) > width, F.raise_error(F.concat(F.lit(f"more than {width} digits: "), text)).cast("string")).otherwise(
+        F.lpad(text, width, "0"))
+
+
 def spreadsheet_date(c: str | Column) -> Column:
     """Date from a spreadsheet serial day number (day 1 = 1900-01-01, with the
     1900 leap-year quirk: serials from 61 on are counted from 1899-12-30)."""

@@ -30,13 +30,13 @@ def read_or_empty(spark: SparkSession, path: str | None, schema: T.StructType) -
 
 
 def new_keys(df: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key is not yet in ``target`` (null keys never match)."""
-    return df.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    """Rows of ``df`` whose key is not yet in ``target``, one row per key (null keys never match the target)."""
+    return df.join(target.select(*keys).distinct(), list(keys), "left_anti").dropDuplicates(list(keys))
 
 
 def append_new_keys(df: DataFrame, target: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Append only unseen keys to the table at ``path``; reruns add nothing."""
-    fresh = new_keys(df, target, keys)
+    fresh = new_keys(df, target, keys).checkpoint()  # still this run's rows after the write
     fresh.write.mode("append").parquet(path)
     return fresh
 
@@ -89,8 +89,8 @@ def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -
 
 
 def replace_table(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
-    """Full refresh with declared types."""
-    w = conform(df, schema).write.mode("overwrite")
+    """Full refresh with declared types; partitions without new rows disappear too."""
+    w = conform(df, schema).write.mode("overwrite").option("partitionOverwriteMode", "static")
     (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
 
 

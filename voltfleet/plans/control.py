@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import date_key, parse_day_first
-from ..sources.tables import WAREHOUSE_FEEDS, Tables
+from ..sources.tables import table_path, Tables, WAREHOUSE_FEEDS
 
 # Public holidays of the first quarter of 2024 observed by the operator.
 HOLIDAYS_2024Q1 = [dt.date(2024, 1, 1), dt.date(2024, 1, 8), dt.date(2024, 3, 25),
@@ -50,6 +50,9 @@ BUSINESS_DATE = {
 }
 
 
+AUDIT_COLUMNS = "table_name string, rows bigint, newest date, error string"
+
+
 def audit_load(df: DataFrame, table: str, business_date: Column) -> DataFrame:
     """One audit row: table, row count and newest business date."""
     return df.agg(F.count(F.lit(1)).alias("rows"), F.max(business_date).alias("newest")).select(
@@ -57,19 +60,20 @@ def audit_load(df: DataFrame, table: str, business_date: Column) -> DataFrame:
 
 
 def audit_failure(spark: SparkSession, table: str, error: str) -> DataFrame:
-    return spark.createDataFrame([(table, None, None, error)],
-                                 "table_name string, rows bigint, newest date, error string")
+    return spark.createDataFrame([(table, None, None, error)], AUDIT_COLUMNS)
 
 
 def load_audit(spark: SparkSession, root: str, tables: Sequence[str] = WAREHOUSE_FEEDS) -> DataFrame:
-    """Audit rows of every table load; a table that fails to load reports its error."""
+    """Audit rows of every table load; a table that cannot be read in full reports its error.
+
+    Each table is counted by itself, so a damaged file spoils no other row.
+    """
     t = Tables(spark, root)
     out = None
     for name in tables:
         try:
-            df = getattr(t, name)
-            df.schema
-            part = audit_load(df, name, BUSINESS_DATE[name]())
+            row = audit_load(getattr(t, name), name, BUSINESS_DATE[name]()).first()
+            part = spark.createDataFrame([tuple(row)], AUDIT_COLUMNS)
         except Exception as exc:
             part = audit_failure(spark, name, str(exc).splitlines()[0])
         out = part if out is None else out.unionByName(part)
@@ -77,16 +81,14 @@ def load_audit(spark: SparkSession, root: str, tables: Sequence[str] = WAREHOUSE
 
 
 def table_sizes(spark: SparkSession, root: str, tables: Sequence[str] = WAREHOUSE_FEEDS) -> DataFrame:
-    """Rows and stored bytes per table (from the scan's file metadata), largest first."""
+    """Rows and stored bytes per table, largest first; sizes come from the file listing, so empty tables count too."""
     t = Tables(spark, root)
     out = None
     for name in tables:
-        df = getattr(t, name)
-        files = (df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("b"))
-                 .groupBy("p").agg(F.count(F.lit(1)).alias("n"), F.max("b").alias("b")))
-        part = files.agg(F.sum("n").alias("rows"), F.sum("b").alias("bytes")).select(
-            F.lit(name).alias("table_name"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-            F.coalesce("bytes", F.lit(0)).cast("long").alias("bytes"))
+        stored = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_path(root, name))
+                  .agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")))
+        part = getattr(t, name).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("table_name"), "rows", stored.scalar().alias("bytes"))
         out = part if out is None else out.unionByName(part)
     return out.orderBy(F.desc("bytes"), F.asc("table_name"))
 

@@ -42,10 +42,15 @@ def service_deviations(dispatch: DataFrame, timeline: DataFrame, short_tolerance
         F.count_if(F.col("kind") == "partial").alias("partial"), F.count_if(F.col("kind") == "added").alias("added"),
         F.coalesce(F.sum("lost"), F.lit(0.0)).alias("km_lost"), F.coalesce(F.sum("added_km"), F.lit(0.0)).alias("km_added"))
     inc = (timeline.filter(F.col("regulatory_action").isNotNull())
-           .groupBy("day", "line").pivot("regulatory_action", list(actions)).count())
-    inc = inc.select("day", "line", *[F.col(f"`{a}`").alias(c) for a, c in actions.items()])
-    out = per_line.join(inc, ["day", "line"], "left")
-    return out.fillna(0, subset=list(actions.values()))
+           .groupBy("day", "line").agg(
+              *[F.count_if(F.col("regulatory_action") == a).alias(c) for a, c in actions.items()],
+              F.count_if(~F.col("regulatory_action").isin(*actions)).alias("other_actions"))
+           .withColumnsRenamed({"day": "_day", "line": "_line"}))
+    # days and lines with actions but no dispatch stay, and so do dispatches of an unknown line
+    out = per_line.join(inc, (F.col("day") == F.col("_day")) & F.col("line").eqNullSafe(F.col("_line")), "full")
+    numbers = [c for c in per_line.columns if c not in ("day", "line")] + [*actions.values(), "other_actions"]
+    return out.select(F.coalesce("day", "_day").alias("day"), F.coalesce("line", "_line").alias("line"),
+                      *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in numbers])
 
 
 def service_deviations_job(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def activity_timeline(activity: DataFrame) -> DataFrame:
 
 
 def write_timeline(timeline: DataFrame, path: str) -> None:
-    timeline.write.mode("overwrite").partitionBy("day").parquet(path)
+    timeline.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(path)
 
 
 def _arrivals(timeline: DataFrame, key: str, payload: list[str], same_day: bool) -> DataFrame:

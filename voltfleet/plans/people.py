@@ -112,7 +112,10 @@ def leave_and_overtime(absences: DataFrame, payroll: DataFrame) -> DataFrame:
     """
     a = expand_days(absences.distinct(), "date_from", "date_to").select(
         "employee", "day", "kind", F.when(F.col("kind") == "sick", F.col("diagnosis")).alias("diagnosis"))
-    a = a.groupBy("employee", "day").agg(F.min("kind").alias("absence_kind"), F.min("diagnosis").alias("diagnosis"))
+    # one absence speaks for a day: sick leave before any other, a known diagnosis before none
+    first = F.min(F.struct(F.col("kind") != "sick", F.col("diagnosis").isNull(), "kind", "diagnosis"))
+    a = a.groupBy("employee", "day").agg(first.alias("a")).select(
+        "employee", "day", F.col("a.kind").alias("absence_kind"), "a.diagnosis")
     p = (payroll.withColumn("day", F.add_months("paid_on", -1))
          .groupBy("employee", "day").agg(F.sum("overtime_hours").alias("overtime_hours")))
     j = a.join(p, ["employee", "day"], "full")

@@ -7,7 +7,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import concat_key
+from ..functions.parse import concat_key, fixed_width
 from ..functions.time import at_midnight, seconds_between
 from ..operators.aggregates import latest_per_key
 from ..operators.reshape import union_distinct
@@ -38,16 +38,17 @@ def shift_roster(grid: DataFrame, shifts: DataFrame, day_cols: Sequence[str]) ->
 
 
 def third_party_dimension(ledgers: Sequence[DataFrame], company_maps: Sequence[dict | None],
-                          id_width: int = 8) -> DataFrame:
+                          id_width: int = 12) -> DataFrame:
     """Third parties of several ledgers in one dimension: company ids of each
     ledger remapped to the warehouse's, duplicates merged, and a numeric
-    surrogate key of company id and zero-padded third-party id.
+    surrogate key of company id and zero-padded third-party id (a longer id
+    raises an error, as it would be cut).
 
     Each ledger has company_id, third_party_id, name, country.
     """
     merged = union_distinct(ledgers, company_maps, "company_id")
     one = latest_per_key(merged, ["company_id", "third_party_id"], ["name", "country"])
-    key = concat_key("company_id", F.lpad(F.col("third_party_id").cast("string"), id_width, "0"))
+    key = concat_key("company_id", fixed_width("third_party_id", id_width))
     return one.select(key.alias("third_party_key"), "company_id", "third_party_id", "name", "country")
 
 
@@ -55,7 +56,8 @@ def report_mappings(sheets: Sequence[tuple[DataFrame, Sequence[int]]]) -> DataFr
     """Account-to-report-line maps, one copy per company of each sheet.
 
     Each sheet (code, level1, level2, cost_centre) is replicated for its
-    companies by exploding a literal company list (no cross join).  Keys:
+    companies by exploding a literal company list (no cross join).  Keys have
+    fixed widths (account 8 digits, cost centre 6), so none can meet another:
     ``account_key`` = company and code; ``budget_key`` adds the cost centre
     when the line has one; ``by_cost_centre`` flags accounts budgeted per
     cost centre (any of their lines has one).
@@ -64,9 +66,10 @@ def report_mappings(sheets: Sequence[tuple[DataFrame, Sequence[int]]]) -> DataFr
     for rows, companies in sheets:
         part = rows.distinct().withColumn("company_id", F.explode(F.array(*[F.lit(c) for c in companies])))
         out = part if out is None else out.unionByName(part)
-    out = out.withColumn("account_key", concat_key("company_id", "code")).withColumn(
-        "budget_key", F.when(F.col("cost_centre").isNull(), concat_key("company_id", "code"))
-        .otherwise(concat_key("company_id", "code", "cost_centre")))
+    account = fixed_width("code", 8)
+    out = out.withColumn("account_key", concat_key("company_id", account)).withColumn(
+        "budget_key", F.when(F.col("cost_centre").isNull(), F.col("account_key"))
+        .otherwise(concat_key("company_id", account, fixed_width("cost_centre", 6))))
     flags = out.groupBy("account_key").agg(F.max(F.col("cost_centre").isNotNull()).alias("by_cost_centre"))
     return out.join(flags, "account_key").select("company_id", "code", "level1", "level2", "cost_centre",
                                                  "account_key", "budget_key", "by_cost_centre")

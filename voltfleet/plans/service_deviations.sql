@@ -18,9 +18,13 @@ i AS (SELECT day, line, count(*) FILTER (WHERE regulatory_action = 'Vuelta corta
              count(*) FILTER (WHERE regulatory_action = 'Salida anticipada') AS early_departures,
              count(*) FILTER (WHERE regulatory_action = 'Expresado') AS expressed,
              count(*) FILTER (WHERE regulatory_action = 'Retoma en via') AS resumed_en_route,
-             count(*) FILTER (WHERE regulatory_action = 'Cambio de ruta') AS route_changes
+             count(*) FILTER (WHERE regulatory_action = 'Cambio de ruta') AS route_changes,
+             count(*) FILTER (WHERE regulatory_action NOT IN ('Vuelta corta', 'Salida anticipada', 'Expresado',
+                                                              'Retoma en via', 'Cambio de ruta')) AS other_actions
       FROM t WHERE regulatory_action IS NOT NULL GROUP BY 1, 2)
-SELECT g.*, coalesce(i.short_turns, 0) AS short_turns, coalesce(i.early_departures, 0) AS early_departures,
+SELECT coalesce(g.day, i.day) AS day, coalesce(g.line, i.line) AS line, coalesce(g.dispatches, 0) AS dispatches,
+       coalesce(g.cancelled, 0) AS cancelled, coalesce(g.partial, 0) AS partial, coalesce(g.added, 0) AS added,
+       coalesce(g.km_lost, 0) AS km_lost, coalesce(g.km_added, 0) AS km_added, coalesce(i.short_turns, 0) AS short_turns, coalesce(i.early_departures, 0) AS early_departures,
        coalesce(i.expressed, 0) AS expressed, coalesce(i.resumed_en_route, 0) AS resumed_en_route,
-       coalesce(i.route_changes, 0) AS route_changes
-FROM g LEFT JOIN i ON i.day = g.day AND i.line IS NOT DISTINCT FROM g.line
+       coalesce(i.route_changes, 0) AS route_changes, coalesce(i.other_actions, 0) AS other_actions
+FROM g FULL JOIN i ON i.day = g.day AND i.line IS NOT DISTINCT FROM g.line

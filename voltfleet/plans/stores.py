@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 # Movement kinds of inventory use lines.
 ISSUE, RETURN, RESERVE = "ISSUE", "RETURN", "RESERVE"
 
@@ -47,25 +49,39 @@ def procurement(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("days_late") > 0).alias("late_receipts"))
 
 
-def root_orders(orders: DataFrame, max_depth: int = 3) -> DataFrame:
-    """Map every work order to its root by following parent links (a fixed
-    number of self joins; each one doubles the path length covered, so the
-    default of 3 resolves hierarchies up to 8 levels deep).
+def root_orders(orders: DataFrame) -> DataFrame:
+    """Map every work order to its root by following parent links to their end.
+
+    Each self join doubles the path length covered and the joins repeat until
+    no link changes, so hierarchies may be of any depth.  A parent that is not
+    itself an order is a root; orders that are each other's parents raise an
+    error.
 
     Input: wo, parent.  Output: wo, root.
     """
-    links = orders.select("wo", F.coalesce("parent", "wo").alias("up"))
-    for _ in range(max_depth):
+    ensure_checkpoint_dir(orders.sparkSession)
+    links = orders.select("wo", F.coalesce("parent", "wo").alias("up")).distinct().checkpoint()
+    parents = links.filter(F.col("up") != F.col("wo"))
+    most = max(1, parents.count()).bit_length() + 1
+    for _ in range(most):
         nxt = links.select(F.col("wo").alias("_up"), F.col("up").alias("_upup"))
-        links = (links.join(nxt, links["up"] == nxt["_up"], "left")
-                 .select("wo", F.coalesce("_upup", "up").alias("up")))
+        step = (links.join(nxt, links["up"] == nxt["_up"], "left")
+                .select("wo", F.coalesce("_upup", "up").alias("up"),
+                        (F.coalesce("_upup", "up") != F.col("up")).alias("moved")).checkpoint())
+        links = step.select("wo", "up")
+        if not step.filter("moved").limit(1).count():
+            break
+    else:
+        raise ValueError("work orders are each other's parents")
+    if links.filter(F.col("wo") == F.col("up")).join(parents.select("wo"), "wo", "left_semi").limit(1).count():
+        raise ValueError("work orders are each other's parents")
     return links.withColumnRenamed("up", "root")
 
 
-def work_costs(orders: DataFrame, lines: DataFrame, max_depth: int = 3) -> DataFrame:
+def work_costs(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Service, material and labour cost per root work order, with the root's
     approval date.  Input: orders (wo, parent, approved), lines (wo, kind, cost)."""
-    roots = root_orders(orders, max_depth)
+    roots = root_orders(orders)
     money = F.col("cost").cast("decimal(38,4)")
 
     def total(kind: str | None = None) -> F.Column:

@@ -112,7 +112,7 @@ def spread_for_write(frames: DataFrame, files_per_partition: int = 8) -> DataFra
 
 def write_frames(frames: DataFrame, path: str, files_per_partition: int = 8) -> None:
     """Write typed frames partitioned by day and feed."""
-    (spread_for_write(frames, files_per_partition).write.mode("overwrite")
+    (spread_for_write(frames, files_per_partition).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day", "feed").parquet(path))
 
 
@@ -223,6 +223,8 @@ def frames_by_file_window(raw: DataFrame, as_of: dt.date, days: int = 30,
     """
     lo, hi = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
     keep = file_date_of().between(F.lit(lo), F.lit(hi))
+    # file names begin with the date: a plain range on the text lets Parquet skip row groups
+    keep = keep & (F.col("archivo") >= lo.strftime("%Y%m%d")) & (F.col("archivo") < as_of.strftime("%Y%m%d"))
     if feeds:
         keep = keep & feed_of().isin(*feeds)
     return frames_of(raw.filter(keep)).select(*FRAME_COLUMNS)

@@ -8,7 +8,9 @@ inside tasks only to unpack ZIP archives (one archive per row).
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
 import zipfile
 from typing import Iterator, Sequence
 
@@ -23,11 +25,16 @@ TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def latest_export_path(spark: SparkSession, folder: str, glob: str = "*.csv") -> str | None:
-    """Path of the lexically last file matching ``glob`` (only names are listed)."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", True).load(folder).select(F.max("path").alias("p")))
-    row = files.first()
-    return row.p if row else None
+    """Path of the lexically last export in ``folder`` that has files matching ``glob``.
+
+    An export is a file, or a folder of part files, directly under ``folder``;
+    only names are listed.
+    """
+    base = folder.rstrip("/").rsplit("/", 1)[-1]
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(folder)
+    inner = F.substring_index("path", f"/{base}/", -1)
+    row = files.select(F.max(F.substring_index(inner, "/", 1)).alias("name")).first()
+    return f"{folder.rstrip('/')}/{row.name}" if row and row.name else None
 
 
 def read_latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType,
@@ -65,33 +72,35 @@ def read_utf16_csv(spark: SparkSession, path: str, schema: T.StructType, sep: st
             .option("timestampNTZFormat", TS_FORMAT).csv(path))
 
 
-def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as z:
-                for member in z.namelist():
-                    text = z.read(member).decode("utf-8-sig")
-                    lines = text.splitlines()
-                    for n, line in enumerate(lines[1:], start=1):
-                        if line:
-                            rows.append((path, member, lines[0], n, line))
-        yield pd.DataFrame(rows, columns=["archive", "member", "header", "line_no", "line"])
+def _unzip_records(fields: Sequence[str], rows_per_frame: int = 20_000):
+    """Task that streams the CSV members of ZIP archives as text columns, matched by header."""
+    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    for member in z.namelist():
+                        with io.TextIOWrapper(z.open(member), encoding="utf-8-sig", newline="") as text:
+                            records = csv.DictReader(text)
+                            while block := list(itertools.islice(records, rows_per_frame)):
+                                yield pd.DataFrame([[path, *(r.get(f) or None for f in fields)] for r in block],
+                                                   columns=["_archive", *fields], dtype=object)
+    return unzip
 
 
 def read_zipped_csv(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.zip") -> DataFrame:
     """Rows of every CSV inside every ZIP archive, tagged with the archive's
     date (``yyyyMMdd`` prefix of its name) and feed (the rest of the name).
 
-    Each task unpacks whole archives and emits text lines; Spark's CSV
-    parser (``from_csv``) then types them with the declared schema.
+    Each task unpacks whole archives record by record, so quoted values may
+    hold line breaks and columns may come in any order; Spark casts them to the
+    declared types.  Columns missing from a header are null.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    lines = archives.mapInPandas(_unzip_lines, "archive string, member string, header string, line_no long, line string")
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = lines.select("archive", F.from_csv("line", ddl, {"timestampNTZFormat": TS_FORMAT}).alias("r"))
-    name = F.regexp_extract("archive", r"([^/]+)\.zip$", 1)
-    return parsed.select("r.*", F.try_to_date(F.substring(name, 1, 8), "yyyyMMdd").alias("archive_date"),
+    fields = schema.fieldNames()
+    records = archives.mapInPandas(_unzip_records(fields), ", ".join(f"`{f}` string" for f in ["_archive", *fields]))
+    name = F.regexp_extract("_archive", r"([^/]+)\.zip$", 1)
+    return records.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields],
+                          F.try_to_date(F.substring(name, 1, 8), "yyyyMMdd").alias("archive_date"),
                          F.regexp_extract(name, r"^\d{8}_(.*)$", 1).alias("feed"))
 
 

@@ -50,23 +50,37 @@ def ingest_telemetry(spark: SparkSession, src: str, out: str, checkpoint: str,
 
     Every micro-batch writes to its own ``batch=<id>`` folder with overwrite, so
     a batch replayed after a failure replaces its own output instead of adding
-    to it (exactly-once effect with a plain Parquet sink).
+    to it (exactly-once effect with a plain Parquet sink).  Frames that an
+    earlier batch has stored for the same receipt date are left out; a batch's
+    own output does not count, so a replay stores the same rows again.
     """
     raw = _source(spark, "telemetry_frames", src, max_files)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.distinct()
+        distinct = batch.distinct().persist()
         frames = typed(distinct).filter(F.col("read_ts").isNotNull()).select(*FRAME_COLUMNS)
         bad = distinct.filter(parse_day_first("fechaHoraLecturaDato").isNull())
+        if batch_id:
+            stored = read_ingested_frames(batch.sparkSession, out, before=batch_id)
+            dates = frames.select("file_date").distinct()
+            known = stored.join(dates, "file_date", "left_semi").select(
+                F.col("vehicle_id").alias("_vehicle"), F.col("read_ts").alias("_read"), F.struct(*FRAME_COLUMNS).alias("_row"))
+            frames = frames.join(known, (F.col("vehicle_id") == F.col("_vehicle")) & (F.col("read_ts") == F.col("_read"))
+                                 & (F.struct(*FRAME_COLUMNS) == F.col("_row")), "left_anti")
         (spread_for_write(frames, files_per_partition).write.mode("overwrite").partitionBy("day", "feed")
          .parquet(f"{out}/frames/batch={batch_id:09d}"))
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:09d}")
+        distinct.unpersist()
 
     _run(raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
-def read_ingested_frames(spark: SparkSession, out: str) -> DataFrame:
-    frames = spark.read.option("basePath", f"{out}/frames").parquet(f"{out}/frames")
+def read_ingested_frames(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """The stored frames, or only those of batches before ``before``."""
+    kinds = dict(_FRAME_TYPES)
+    schema = ", ".join(f"{c} {kinds[c]}" for c in FRAME_COLUMNS) + ", batch int"
+    frames = spark.read.schema(schema).option("basePath", f"{out}/frames").parquet(f"{out}/frames")
+    frames = frames if before is None else frames.filter(F.col("batch") < before)
     return frames.select(*[F.col(c).cast(t) for c, t in _FRAME_TYPES])
 
 
