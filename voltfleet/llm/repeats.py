@@ -126,10 +126,10 @@ def previous_factors(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[
 def _match_edges(length: int, keep_first: bool):
     """Task over edge units (gram, unit, first, bytes): the ranges of windows that repeat elsewhere."""
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        if not rows.num_rows:
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
             return
-        rows = rows.combine_chunks().sort_by([("doc_id", "ascending"), ("content", "ascending"), ("lo", "ascending")])
+        rows = pa.Table.from_batches(batches).combine_chunks().sort_by([("doc_id", "ascending"), ("content", "ascending"), ("lo", "ascending")])
         gram = rows["gram"].to_numpy()
         parts = rows["bytes"].nbytes // PART_BYTES + 1
         for part in range(parts):

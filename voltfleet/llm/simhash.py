@@ -146,8 +146,7 @@ def near_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
                                .alias("cell")) for i, c in enumerate(combos)])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches)
-        if rows.num_rows:
+        if (rows := list(batches)) and (rows := pa.Table.from_batches(rows)).num_rows:
             cell, combo, fp = (rows[c].to_numpy() for c in ("cell", "combo", "fp"))
             a, b = _cell_links(cell, combo, fp.view(np.uint64), groups, combos, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])

@@ -120,8 +120,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str, id_col:
     The cache is a Parquet folder of ``tokenizer, digest, n_tokens`` and may be
     shared by any number of tables and tokenizers; a first call creates it.
     Returns ``doc_id, n_bytes, n_tokens, over_limit`` (more than ``limit``
-    tokens) per input row.  Null counts as an empty text; copies are encoded
-    once; repeated and null ids keep their rows.  One writer at a time may
+    tokens) per input row.  Null counts as an empty text; of copies under
+    several ids one is encoded; repeated and null ids keep their rows.  One writer at a time may
     append to a cache; a digest appended twice does no harm.
     """
     spark = docs.sparkSession
