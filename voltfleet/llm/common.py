@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def fit_in_task(rows: DataFrame, fit: Callable[[pa.Array, np.ndarray], Any]) -> Any:
+    """Fit a model on a bounded table of texts and targets in one task, so that the driver holds only the model."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = [batch for batch in batches if batch.num_rows]
+        texts = pa.concat_arrays([batch[0] for batch in given]) if given else pa.array([], pa.string())
+        targets = np.concatenate([batch[1].to_numpy(zero_copy_only=False) for batch in given]) if given else np.zeros(0)
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(texts, targets))]})
+
+    found = rows.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(found[0].model) if found else fit(pa.array([], pa.string()), np.zeros(0))
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in one array, and each text's start in it (null is empty)."""
     texts = texts.cast(pa.large_string()).fill_null("")

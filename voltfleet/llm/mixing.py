@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltfleet.llm.common import hashed_words, materialize, slices, table, utf8
+from voltfleet.llm.common import fit_in_task, hashed_words, materialize, slices, table, utf8
 
 SEGMENT_BYTES = 256
 MAX_LABELLED_TEXTS = 4000
@@ -26,6 +26,7 @@ class DomainModel:
     """Byte-pair frequencies of each domain."""
 
     def __init__(self, texts: pa.Array, domains: list[str]) -> None:
+        domains = list(domains)
         self.domains = sorted(set(domains))
         counts = np.full((len(self.domains), 1 << 16), 0.05)
         numbers = np.array([self.domains.index(d) for d in domains], np.int64)
@@ -74,9 +75,7 @@ def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "
     n = rows.count()
     if n > max_texts:  # hashes are even over their range: a cut through it gives the wanted number
         rows = rows.where(F.col("h") < int(-(1 << 63) + (1 << 64) * max_texts / n))
-    rows = rows.select("text", "domain").toArrow()
-    texts = pa.concat_arrays(rows["text"].chunks) if rows.num_rows else pa.array([], pa.string())
-    return labelled.sparkSession.sparkContext.broadcast(DomainModel(texts, rows["domain"].to_pylist()))
+    return labelled.sparkSession.sparkContext.broadcast(fit_in_task(rows.select("text", "domain"), DomainModel))
 
 
 def membership(model) -> Column:

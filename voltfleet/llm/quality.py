@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltfleet.llm.common import hashed_words, slices, table, utf8
+from voltfleet.llm.common import fit_in_task, hashed_words, slices, table, utf8
 from voltfleet.llm.toxicity import held_out
 
 WORD_FEATURES, PAIR_FEATURES = 1 << 17, 1 << 13
@@ -112,9 +112,8 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id",
     """
     chosen = (ratings.where(F.col(id_col).isNotNull() & F.col("grade").isNotNull())
               .select(F.col(id_col).alias("_id"), F.col("grade").alias("_grade")).orderBy(F.xxhash64("_id"), "_id").limit(max_texts))
-    rows = docs.join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "_grade").toArrow()
-    texts = pa.concat_arrays(rows["text"].chunks) if rows.num_rows else pa.array([], pa.string())
-    model = fit_grades(texts, rows["_grade"].to_numpy(), top=tail)
+    rows = docs.join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "_grade")
+    model = fit_in_task(rows, lambda texts, grades: fit_grades(texts, grades, top=tail))
     rated = grade(docs.sparkSession.sparkContext.broadcast(model), tail)
     return (docs.select(F.col(id_col).alias("doc_id"), rated(F.col(text_col)).alias("g")).select("doc_id", "g.*")
             .withColumn("keep", F.col("tail_probability") >= least_probability))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltfleet.llm.common import slices, table, words_of
+from voltfleet.llm.common import fit_in_task, slices, table, words_of
 
 WINDOW, STRIDE = 32, 16
 HIDDEN, WORD_DIM, CHAR_DIM = 8, 8, 6
@@ -256,10 +256,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_texts))
-    rows = docs.join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "_label").toArrow()
-    texts = rows["text"].combine_chunks()
-    texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-    return docs.sparkSession.sparkContext.broadcast(train(texts, rows["_label"].to_numpy()))
+    rows = docs.join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "_label")
+    return docs.sparkSession.sparkContext.broadcast(fit_in_task(rows, train))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, text_col: str = "text", **columns) -> DataFrame:
