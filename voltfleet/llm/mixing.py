@@ -126,7 +126,7 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
     pull, best, best_miss, step = np.zeros(width), np.zeros(width), np.inf, 1.0
     for _ in range(rounds if now.sum() else 0):
         rate = _rate(pull, least)
-        moving = F.when(rate > least, n).otherwise(0.0)
+        moving = F.when(_rate(pull, -1e300) >= least, n).otherwise(0.0)
         row = members.agg(*[F.sum(n * rate * s) for s in share],
                           *[F.sum(moving * a * b) for a in share for b in share]).first()
         got, response = np.array(row[:width]), np.array(row[width:]).reshape(width, width)
