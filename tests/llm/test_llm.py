@@ -230,4 +230,5 @@ def test_mixing_meets_targets_and_keeps_documents(spark, nothing):
     assert got[0] == pytest.approx(got[1], rel=1e-3)
     kept = mixing.repeat_to_weights(docs, mixing.by_language(docs), weights)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(302))
+    assert kept.count() > 350  # the smaller domain is repeated
     assert mixing.mix(nothing, mixing.by_language(nothing), weights).count() == 0
