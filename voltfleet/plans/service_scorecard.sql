@@ -7,6 +7,7 @@ WITH s AS (SELECT month, company_id,
                   coalesce(max(score) FILTER (WHERE indicator = 'conduct'), 0) AS conduct_score
            FROM @part_score_index@ x GROUP BY 1, 2),
 w(f, t, ws, wc, wp, wb, wd, wy) AS (VALUES
+   (DATE '2022-04-01', DATE '2023-09-01', 0.1579, 0.3158, 0.1579, 0.1579, 0.2105, 0.0),
    (DATE '2023-10-01', DATE '2024-02-01', 0.15, 0.30, 0.15, 0.15, 0.20, 0.05),
    (DATE '2024-03-01', DATE '2025-09-01', 0.1765, 0.3529, 0.0, 0.1765, 0.2353, 0.0588),
    (DATE '2025-10-01', DATE '2026-12-01', 0.15, 0.30, 0.15, 0.15, 0.20, 0.05)),
