@@ -64,7 +64,8 @@ def fingerprint(text: Column, bits: Column, lexicons: int = LEXICONS) -> Column:
                                                                   b.bitwiseAND(F.lit(63)))) == 1
 
     def chosen(found: Column) -> Column:
-        return _let(F.filter(found, known), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(found))
+        kept = _let(F.filter(found, known), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(found))
+        return F.transform(kept, lambda t: F.shiftrightunsigned(t, 2))
 
     return _let(_let(terms(text), chosen), lambda kept: F.array(*[_under(kept, k) for k in range(lexicons)]))
 
@@ -72,10 +73,11 @@ def fingerprint(text: Column, bits: Column, lexicons: int = LEXICONS) -> Column:
 def _under(kept: Column, k: int) -> Column:
     """Hash of the sorted terms in family k's smallest lexicon that holds any of them.
 
-    A term's rank in the family is random; the lexicons hold the ranks below
-    each power of two.
+    Every family has a random anchor; its lexicons hold the terms whose hashes
+    agree with the anchor in ever more leading bits.
     """
-    ranks = F.transform(kept, lambda t: F.shiftrightunsigned(F.xxhash64(t, F.lit(k)), 2))
+    anchor = F.shiftrightunsigned(F.xxhash64(F.lit(k)), 2)
+    ranks = F.transform(kept, lambda t: t.bitwiseXOR(anchor))
     power = lambda rank: F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(rank)))
     return _let(ranks, lambda r: _let(power(F.coalesce(F.array_min(r), F.lit(0))), lambda bound: F.xxhash64(
         F.sort_array(F.filter(r, lambda x: x < bound)))))
