@@ -1,9 +1,12 @@
-"""Document fingerprints by I-Match: hashes of a text's mid-frequency terms under randomised lexicons.
+"""Document fingerprints from hashes of a text's mid-frequency terms under randomised lexicons.
 
 Only terms whose inverse document frequency lies in a chosen band count.  Each
 of several randomised lexicon families nests ever smaller random lexicons; a
 text is hashed under the smallest one that still holds any of its terms.  Two
 texts are as alike as the share of families that give them the same hash.
+This is I-Match with lexicons fitted to the text, which makes it a form of
+MinHash: the share follows the overlap of the texts' terms and outlasts edits,
+but a hash covers one or two terms, so most terms of a long text are in none.
 Everything runs as Spark SQL expressions.
 """
 
