@@ -157,6 +157,12 @@ def test_fingerprints_of_edited_texts(docs, texts, nothing):
     assert imatch.fingerprints(nothing).count() == 0
 
 
+def test_fingerprints_leave_out_every_rare_term(spark):
+    rows = [(i, " ".join([f"topic{i // 2}", *(f"rare{i}x{j}" for j in range(2000))])) for i in range(50)]
+    found = by_id(imatch.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"), band=(0.04, 0.5)))
+    assert all(found[i].near_next == 1 - i % 2 for i in range(50))  # neighbours share their topic, and no other term is in the band
+
+
 def test_personal_data_and_learned_contexts(spark, nothing):
     rows = [(1, "mail a.b@c.de, 300.1.1.1 and 10.0.0.1. card 4111 1111 1111 1111 or 4111111111111112 tel +1 (555) 010-9999 end"),
             (2, None), (3, "x_@y"), (4, "9" * 3000)]

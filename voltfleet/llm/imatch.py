@@ -13,14 +13,15 @@ Everything runs as Spark SQL expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltfleet.llm.common import table
 
 LEXICONS = 16
-BUCKET_BITS = 18
 BAND = (0.001, 0.05)
 MAX_RANGES = 4096
 
@@ -36,38 +37,46 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def _bucket(term: Column) -> Column:
-    return F.shiftrightunsigned(term, 64 - BUCKET_BITS)
+def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> list[Column]:
+    """Terms found in a share of documents within ``band``, as constant hash tables for :func:`_holds`.
 
+    Document frequencies are counted for every single term.  At most the mean
+    number of distinct terms per document, divided by the band's lower bound,
+    can lie in the band, so the tables stay small for any number of documents.
+    """
+    n = docs.count()
+    counts = docs.select(F.explode(terms(F.col(text_col))).alias("term")).groupBy("term").count()
+    known = counts.where(F.col("count").between(band[0] * n, band[1] * n)).select("term").toArrow()["term"]
+    return [F.split(F.lit(",".join(map(str, slots.tolist()))), ",").cast("array<bigint>") for slots in _hash_tables(known.to_numpy())]
 
-def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> Column:
-    """Terms found in a share of documents within ``band``, as a bit set over hash buckets.
 
-    Document frequencies are counted over all documents in a fixed number of
-    buckets, so the set has the same small size for any corpus.
+def _hash_tables(values: np.ndarray) -> list[np.ndarray]:
+    """Tables of one value per slot, the slot being the remainder by the table's size; what finds its slot taken goes to the next table.
+
+    A free slot holds a number that belongs in another slot.
     """
-    counts = (docs.select(F.explode(F.array_distinct(F.transform(terms(F.col(text_col)), _bucket))).alias("bucket"))
-              .groupBy("bucket").count())
-    n = docs.count()
-    words = (counts.where(F.col("count").between(band[0] * n, band[1] * n))
-             .groupBy((F.col("bucket") / 64).cast("int").alias("at"))
-             .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bucket") % 64).cast("int"))).alias("bits"))).collect()
-    bits = dict(words)
-    return F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(1 << BUCKET_BITS - 6))), ",").cast("array<bigint>")
+    tables = []
+    while len(values):
+        size = 4 * len(values) + 2 * len(tables) + 1
+        slots, first = np.unique(values % size, return_index=True)
+        tables.append(np.arange(1, size + 1))
+        tables[-1][slots] = values[first]
+        values = np.delete(values, first)
+    return tables
 
 
-def fingerprint(text: Column, bits: Column, lexicons: int = LEXICONS) -> Column:
+def _holds(tables: list[Column], term: Column) -> Column:
+    return reduce(Column.__or__, [F.get(t, F.pmod(term, F.size(t)).cast("int")) == term for t in tables], F.lit(False))
+
+
+def fingerprint(text: Column, known: list[Column], lexicons: int = LEXICONS) -> Column:
     """One hash per lexicon family, as an array.
 
     A text without any term of the band uses all its terms; one without terms
     gets the hashes of the empty set.
     """
-    def known(term: Column) -> Column:
-        return _let(_bucket(term).cast("int"), lambda b: F.getbit(F.get(bits, F.call_function("shiftright", b, F.lit(6))),
-                                                                  b.bitwiseAND(F.lit(63)))) == 1
-
     def chosen(found: Column) -> Column:
-        kept = _let(F.filter(found, known), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(found))
+        kept = _let(F.filter(found, lambda t: _holds(known, t)), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(found))
         return F.transform(kept, lambda t: F.shiftrightunsigned(t, 2))
 
     return _let(_let(terms(text), chosen), lambda kept: F.array(*[_under(kept, k) for k in range(lexicons)]))
@@ -129,15 +138,15 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``
     per input row.  Null texts are empty; equal texts have equal fingerprints.
     """
-    bits = lexicon(docs, text_col, band)
+    known = lexicon(docs, text_col, band)
     own = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    own = with_next(own.withColumn("hashes", fingerprint(F.col("text"), bits)), ["text", "hashes"])
+    own = with_next(own.withColumn("hashes", fingerprint(F.col("text"), known)), ["text", "hashes"])
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring(F.coalesce("next_text", F.lit("")), F.lit(1), quarter))
     both = own.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "hashes", "next_hashes")
     both = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "hashes", "next_hashes",
-                       fingerprint(F.col("edited"), bits).alias("edited_hashes"))
+                       fingerprint(F.col("edited"), known).alias("edited_hashes"))
     return both.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("hashes")).alias("fingerprint"),
                        as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
                        likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
