@@ -174,6 +174,16 @@ def test_personal_data_and_learned_contexts(spark, nothing):
     assert identifiers.personal_data(nothing).count() == 0
 
 
+def test_identifiers_in_groups_after_learned_phrases(spark):
+    # all numbers are made up for the test
+    rows = [(i, f"please pay to account +1555010{i:04d} and see the +1555019{i:04d} or the house, the tree, the sea") for i in range(8)]
+    rows += [(20, "please pay to account DE89 3704 0044 0532 0130 00, thanks"), (21, "to account 078 05 1120 today"),
+             (22, "look at the 12345678 birds"), (23, "to account id=AB1234567Z"), (24, "account:AB1234567Y")]
+    found = by_id(identifiers.personal_data(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: [s.value for s in found[i].found] for i in range(20, 25)} == {
+        20: ["DE89 3704 0044 0532 0130 00"], 21: ["078 05 1120"], 22: [], 23: [], 24: ["AB1234567Y"]}
+
+
 def labelled_texts(n):
     rng = random.Random(2)
     rows = [words(rng, 60) for _ in range(n)]

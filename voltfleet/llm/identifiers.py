@@ -1,14 +1,18 @@
 """Personal data in texts: fixed patterns, and what bootstrapped contexts discover beyond them.
 
 E-mail addresses, network addresses, payment cards and phone numbers are found
-by pattern and serve as seeds.  The words around them become lexical patterns;
-patterns and the identifier-like tokens they introduce form a graph, on which
-confidence passes back and forth a few times.  Tokens introduced by confident
+by pattern and serve as seeds.  The one to three words on either side of them
+become lexical patterns; patterns and the identifier-like tokens beside them
+form a graph, on which confidence passes back and forth a few times.  A pattern
+counts for as much as the share of its places in all texts that hold such a
+token, so common words alone introduce nothing.  Tokens beside confident
 patterns are reported as further identifiers.  Everything runs as Spark SQL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +29,12 @@ PATTERNS = {
 }
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = [*PATTERNS, "id"]
-TOKEN = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# A token with a digit, after its key and "=" or ":" if it has one, and the groups of digits that follow it after single
+# blanks; one group of four capitals may stand among them.
+TOKEN = (r"(?:(?<!\S)|(?<=[=:]))(?![^\s=]{0,40}=[^\s=])[^\s0-9=:]*+[0-9]"
+         r"(?:[0-9A-Za-z-]*+(?:\x20(?:[A-Z]{4}\x20)?[A-Z]{0,2}[0-9][0-9A-Z-]*+(?![^\s.,;:!?)]))++|\S*+)")
+CONTEXT_WORDS = 3
+CONTEXT_CHARS = 100
 SPAN = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
@@ -71,34 +80,66 @@ def seed_spans(text: Column) -> Column:
 
 
 def candidate_spans(text: Column) -> Column:
-    """Identifier-like tokens: at least eight characters without blanks, four of them digits."""
+    """Identifier-like tokens, in one piece or in groups: at least eight characters, four of them digits."""
     return F.when(text.rlike("[0-9]"), F.filter(_locate(text, TOKEN, len(PATTERNS)), lambda s: (F.length(s["value"]) >= 8)
                                                & (F.length(_digits(s["value"])) >= 4))).otherwise(F.array().cast(SPAN))
 
 
-def _cue(text: Column, span: Column) -> Column:
-    """What introduces a token: its own key before ``=`` or ``:``, else the word before it, lower-cased."""
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] - 39), F.least(F.lit(40), span["start"]))
-    key = F.regexp_extract(span["value"], r"^([^=:]+[=:])", 1)
-    return F.lower(F.when(key != "", key).otherwise(F.regexp_extract(before, r"(\S+)\s*$", 1)))
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
+
+
+def _cues(text: Column, span: Column) -> Column:
+    """The one to three words before a span, marked ``<``, and after it, marked ``>``."""
+    before = F.substring(text, F.greatest(F.lit(1), span["start"] - CONTEXT_CHARS + 1), F.least(F.lit(CONTEXT_CHARS), span["start"]))
+    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+    # a word at the window's edge may be cut
+    before = F.when(F.length(before) == CONTEXT_CHARS, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+    after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
+
+    def phrases(words: Column, mark: str, first: Callable[[int], int]) -> Column:
+        sizes = [F.when(F.size(words) >= n, F.concat(F.lit(mark), F.array_join(F.slice(words, first(n), n), " ")))
+                 for n in range(1, CONTEXT_WORDS + 1)]
+        return F.array_compact(F.array(*sizes))
+
+    return F.flatten(F.transform(F.array(F.struct(_words(before).alias("l"), _words(after).alias("r"))), lambda w: F.concat(
+        phrases(w["l"], "<", lambda n: -n), phrases(w["r"], ">", lambda n: 1))))
 
 
-def confident_cues(tokens: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.5) -> DataFrame:
-    """Cues whose tokens are mostly identifiers; ``tokens`` has ``cue, value, seed``.
+def _shares(pairs: DataFrame, texts: DataFrame, support: int) -> DataFrame:
+    """Of each cue with ``support`` distinct tokens, the share of its phrase's places in ``texts`` that are beside a token."""
+    cues = materialize(pairs.groupBy("cue").agg(F.sum("places").alias("places"), F.count("*").alias("n"))
+                       .where(F.col("n") >= support).select("cue", F.expr("substring(cue, 2)").alias("phrase"), "places"), "cues")
+    runs = texts.select(_words(F.col("text")).alias("w")).select(F.inline(F.arrays_zip(
+        *[(F.slice("w", n + 1, F.greatest(F.lit(0), F.size("w") - n)) if n else F.col("w")).alias(f"w{n}") for n in range(CONTEXT_WORDS)])))
+    sizes = [F.when(F.col(f"w{n}").isNotNull(), F.concat_ws(" ", *[f"w{i}" for i in range(n + 1)])) for n in range(CONTEXT_WORDS)]
+    everywhere = (runs.select(F.explode(F.array(*sizes)).alias("phrase")).join(cues.select("phrase").distinct(), "phrase")
+                  .groupBy("phrase").agg(F.count("*").alias("all")))
+    return materialize(cues.join(everywhere, "phrase").select("cue", F.least(F.lit(1.0), F.col("places") / F.col("all")).alias("share")),
+                       "cues")
+
+
+def confident_cues(tokens: DataFrame, texts: DataFrame, rounds: int = 3, support: int = 5, confidence: float = 0.5) -> DataFrame:
+    """Cues that mostly stand beside identifiers; ``tokens`` has ``cue, value, seed``, ``texts`` has ``text``.
 
     A cue's confidence is the mean confidence of its distinct tokens, given at
-    least ``support`` of them; a token that is no seed is as sure as its best
-    cue.  Each round is two grouped aggregates over distinct pairs.
+    least ``support`` of them, times the share of its places that are beside a
+    token; a token that is no seed is as sure as its best cue.  Each round is
+    two grouped aggregates over distinct pairs.
     """
-    pairs = materialize(tokens.groupBy("cue", "value").agg(F.max("seed").cast("double").alias("seed")), "cues")
+    pairs = materialize(tokens.groupBy("cue", "value").agg(F.max("seed").cast("double").alias("seed"), F.count("*").alias("places")), "cues")
+    shares = _shares(pairs, texts, support)
+
+    def trusted(sure: DataFrame) -> DataFrame:
+        means = sure.groupBy("cue").agg(F.mean("sure").alias("mean"))
+        return means.join(shares, "cue").select("cue", (F.col("mean") * F.col("share")).alias("trust"))
+
     sure = pairs.withColumn("sure", F.col("seed"))
     for _ in range(rounds):
-        cues = sure.groupBy("cue").agg(F.mean("sure").alias("trust"), F.count("*").alias("n")).where(F.col("n") >= support)
-        best = pairs.join(cues, "cue").groupBy("value").agg(F.max("trust").alias("best"))
+        best = pairs.join(trusted(sure), "cue").groupBy("value").agg(F.max("trust").alias("best"))
         sure = pairs.join(best, "value", "left").withColumn("sure", F.greatest("seed", F.coalesce("best", F.lit(0.0)) * 0.9))
         sure = materialize(sure.select("cue", "value", "seed", "sure"), "cues")
-    return (sure.groupBy("cue").agg(F.mean("sure").alias("trust"), F.count("*").alias("n"))
-            .where((F.col("n") >= support) & (F.col("trust") >= confidence)).select("cue", "trust"))
+    return trusted(sure).where(F.col("trust") >= confidence)
 
 
 def _count(kind: str) -> Column:
@@ -122,12 +163,13 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # the spans are written out before use: every later step reads them, not the texts
     spans = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content"), text.alias("text"),
                         seed_spans(text).alias("seeds"), candidate_spans(text).alias("tokens"))
-    cued = F.transform("tokens", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _cue(F.col("text"), s).alias("cue"),
-        F.exists("seeds", lambda x: (x["start"] < s["end"]) & (x["end"] > s["start"])).alias("seed")))
+    others = F.filter("tokens", lambda s: ~F.exists("seeds", lambda x: (x["start"] < s["end"]) & (x["end"] > s["start"])))
+    cued = F.transform(F.concat("seeds", others), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _cues(F.col("text"), s).alias("cues"),
+        (s["kind"] < len(PATTERNS)).alias("seed")))
     spans = materialize(spans.select("doc_id", "content", "seeds", cued.alias("tokens")), "identifiers")
-    tokens = spans.select("doc_id", "content", F.inline("tokens"))
-    cues = confident_cues(tokens.where("cue != ''"), **options)
+    tokens = spans.select("doc_id", "content", F.inline("tokens")).withColumn("cue", F.explode("cues")).drop("cues")
+    cues = confident_cues(tokens, docs.select(text.alias("text")), **options)
     new = F.struct("start", F.lit(len(PATTERNS)).alias("kind"), "end", "value")
     found = (tokens.where(~F.col("seed")).join(cues, "cue").groupBy("doc_id", "content")
              .agg(F.sort_array(F.collect_set(new)).alias("found")))
