@@ -248,3 +248,10 @@ def test_mixing_meets_targets_and_keeps_documents(spark, nothing):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(302))
     assert kept.count() > 350  # the smaller domain is repeated
     assert mixing.mix(nothing, mixing.by_language(nothing), weights).count() == 0
+
+
+def test_copies_of_one_text_round_by_their_own_draws(spark):
+    rows = [(i, "aab bba abab", "aa") if i % 2 else (i, "zyz yzzy zz", "zz") for i in range(900)] + [(i, "aab bba abab", "aa") for i in range(900, 1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = [r.mix for r in mixing.mix(docs, mixing.by_language(docs), {"aa": 0.5, "zz": 0.5}).collect()]
+    assert sum(m.copies * m.n_tokens for m in found) == pytest.approx(sum(m.rate * m.n_tokens for m in found), rel=0.05)

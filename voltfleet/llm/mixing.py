@@ -143,13 +143,13 @@ def fit_rates(members: DataFrame, domains: list[str], weights: dict[str, float],
     return best
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text_col: str = "text", least: float = 0.0
-        ) -> DataFrame:
+def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text_col: str = "text", least: float = 0.0,
+        id_col: str = "doc_id") -> DataFrame:
     """Add struct column ``mix`` (``n_tokens, share, rate, copies``) to every document.
 
     ``labelled`` has ``text`` and ``domain``.  ``copies`` rounds the rate up or
-    down by a hash of the text and rate, so expected totals are kept and runs
-    agree.  Null and empty texts have no tokens and equal shares; repeated rows
+    down by a hash of text and id, so copies of a text round by their own draws,
+    expected totals are kept and runs agree.  Null and empty texts have no tokens and equal shares; repeated rows
     count each time; without labelled rows all rates are 1.
     """
     model = fit_domains(labelled)
@@ -158,14 +158,15 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text_co
     pull = fit_rates(members, model.value.domains, weights, least)
     step = sum((F.col("mix.share")[d] * float(y) for d, y in enumerate(pull)), F.lit(0.0))
     rate = F.greatest(F.lit(float(least)), 1 + step)
-    chance = F.pmod(F.xxhash64(F.coalesce(F.col(text_col), F.lit("")), F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
+    chance = F.pmod(F.xxhash64(F.coalesce(F.col(text_col), F.lit("")), F.col(id_col), F.lit("mix")), F.lit(1 << 20)) / (1 << 20)
     return (docs.withColumn("mix", belong(F.col(text_col))).withColumn("mix", F.col("mix").withField("rate", rate))
             .withColumn("mix", F.col("mix").withField("copies", F.floor(F.col("mix.rate") + chance))))
 
 
-def repeat_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text_col: str = "text") -> DataFrame:
+def repeat_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], text_col: str = "text",
+                      id_col: str = "doc_id") -> DataFrame:
     """Repeat documents so that domains meet their weights; every document stays at least once, with its own columns."""
-    mixed = mix(docs, labelled, weights, text_col, least=1.0)
+    mixed = mix(docs, labelled, weights, text_col, least=1.0, id_col=id_col)
     return mixed.select(*[F.col(f"`{c}`") for c in docs.columns],
                         F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("mix.copies").cast("int")))).alias("_copy")).drop("_copy")
 
