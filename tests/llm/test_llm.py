@@ -255,3 +255,12 @@ def test_copies_of_one_text_round_by_their_own_draws(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = [r.mix for r in mixing.mix(docs, mixing.by_language(docs), {"aa": 0.5, "zz": 0.5}).collect()]
     assert sum(m.copies * m.n_tokens for m in found) == pytest.approx(sum(m.rate * m.n_tokens for m in found), rel=0.05)
+
+
+def test_copies_do_not_exceed_the_labelled_texts(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(mixing, "fit_in_task", lambda rows, fit: seen.append(rows.count()))
+    for n in range(12):
+        rows = [(i, f"copied {n}" if i % 3 else f"own {i}", "aa") for i in range(300)]
+        mixing.fit_domains(mixing.by_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")), max_texts=100)
+    assert all(50 < k <= 100 for k in seen)

@@ -69,12 +69,12 @@ class DomainModel:
 
 
 def fit_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "domain", max_texts: int = MAX_LABELLED_TEXTS):
-    """Fit on at most ``max_texts`` rows of a labelled table, chosen by a hash of their text; returns a broadcast model."""
+    """Fit on at most ``max_texts`` rows of a labelled table, chosen by a hash of all their columns; returns a broadcast model."""
     rows = (labelled.where(F.col(domain_col).isNotNull() & F.col(text_col).isNotNull())
-            .select(F.xxhash64(text_col).alias("h"), F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain")))
+            .select(F.xxhash64(*[F.col(f"`{c}`") for c in labelled.columns]).alias("h"), F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("domain")))
     n = rows.count()
     if n > max_texts:  # hashes are even over their range: a cut through it gives the wanted number
-        rows = rows.where(F.col("h") < int(-(1 << 63) + (1 << 64) * max_texts / n))
+        rows = rows.where(F.col("h") < int(-(1 << 63) + (1 << 64) * max_texts / n)).orderBy("h").limit(max_texts)
     return labelled.sparkSession.sparkContext.broadcast(fit_in_task(rows.select("text", "domain"), DomainModel))
 
 
@@ -172,8 +172,8 @@ def repeat_to_weights(docs: DataFrame, labelled: DataFrame, weights: dict[str, f
 
 
 def by_language(docs: DataFrame) -> DataFrame:
-    """The documents' language tags as a labelled table of domains."""
-    return docs.select("text", F.col("lang").alias("domain"))
+    """The documents' language tags as a labelled table of domains; the ids tell copies of a text apart."""
+    return docs.select("doc_id", "text", F.col("lang").alias("domain"))
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
