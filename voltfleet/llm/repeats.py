@@ -1,4 +1,4 @@
-"""Removal of long byte strings that occur more than once in a corpus, by longest-previous-factor arrays.
+"""Removal of long byte strings that occur more than once in a corpus, by suffix order within content buckets.
 
 Sorting all suffixes of a corpus in one place does not scale, so suffixes are
 dealt out by content.  Every window of ``length`` bytes belongs to the k-gram
@@ -6,8 +6,7 @@ with the smallest hash inside it; equal windows have equal k-grams and so meet.
 Neighbouring windows with the same k-gram form a unit.  Units whose k-gram
 occurs once cannot repeat, and units that agree in every copy of their k-gram
 repeat in full; only the few units at the edges of repeated passages send their
-bytes.  There suffixes are put in order, and each window's longest previous
-factor comes from its neighbour with a smaller text position.
+bytes.  There windows are put in suffix order, where equal ones are neighbours.
 """
 
 from __future__ import annotations
@@ -103,12 +102,12 @@ def suffix_ranks(raw: np.ndarray, length: int) -> np.ndarray:
     return rank
 
 
-def previous_factors(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def repeated_windows(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows (positions) of the texts in a buffer, and which repeat an earlier and which any other window.
 
-    In suffix order, ties by position, the previous smaller position of a
-    window with an equal prefix is its predecessor; the longest previous
-    factor reaches ``length`` exactly where that predecessor has the same rank.
+    In suffix order, ties by position, a window repeats an earlier one exactly
+    where its predecessor has the same rank; how far they agree beyond
+    ``length`` bytes is not worked out.
     """
     size = np.maximum(np.diff(starts) - length + 1, 0)
     window = np.repeat(starts[:-1] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -144,7 +143,7 @@ def _match_edges(length: int, keep_first: bool):
         starts = np.frombuffer(pieces.buffers()[1], np.int64)[pieces.offset:pieces.offset + len(pieces) + 1]
         raw = np.frombuffer(pieces.buffers()[2], np.uint8)[starts[0]:starts[-1]]
         starts = starts - starts[0]
-        window, earlier, either = previous_factors(raw, starts, length)
+        window, earlier, either = repeated_windows(raw, starts, length)
         flags = np.zeros(len(raw) + 1, np.int8)
         flags[window] = earlier if keep_first else either
         edge = np.flatnonzero(np.diff(flags, prepend=np.int8(0))).reshape(-1, 2)  # a piece's last bytes start no window
