@@ -51,6 +51,7 @@ def rows():
 @pytest.mark.parametrize("block, fills", [(1024, True), (5, False)])
 def test_groups_match_all_pairs(spark, monkeypatch, rows, block, fills):
     monkeypatch.setattr(jaccard, "BLOCK_SETS", block)
+    monkeypatch.setattr(jaccard, "FEW_SETS", 8 if fills else 2)
     if not fills:  # with few segments, many sets fill too few of them
         monkeypatch.setattr(jaccard, "_allocation", lambda size, percent: (max(1, size // 8), size < 50))
     docs = spark.createDataFrame([(*r, "x", 1) for r in rows], SCHEMA).repartition(3)

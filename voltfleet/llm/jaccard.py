@@ -4,8 +4,9 @@ Similar sets differ in few shingles.  Hashing cuts all shingles into segments,
 as many as the sizes of the sets ask for; sets that differ in fewer shingles
 than they fill segments agree in at least one segment.  Each set is therefore
 indexed under the contents of some of its segments, or, where that costs less,
-under all of them and all of them but one shingle.  Sets that meet in the
-index form crowds, within which pairs are verified in blocks.
+under all of them and all of them but one shingle.  Sets that meet in an entry
+are compared by counts of their shingles, which rule out most of them; what
+remains is verified shingle by shingle.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from voltfleet.llm.common import _powers, materialize, slices, table, utf8
 from voltfleet.llm.graph import components
 
 LEVELS = 40
+FEW_SETS = 8
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 1 << 20
 COUNTERS = 128
@@ -162,43 +164,70 @@ class SegmentIndex:
         return tuple(map(np.concatenate, zip(*found)))
 
 
-def _meetings(entry: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Link all sets of an entry to its first one."""
-    order = np.lexsort((key, entry))
-    entry, key = entry[order], key[order]
-    first = key[np.searchsorted(entry, entry)]
-    links = np.unique(np.stack([first, key], axis=1)[first != key], axis=0)
-    return links[:, 0], links[:, 1]
+def shingle_counts(hashed: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """How many of each set's shingles fall on each of a few counters, 255 standing for more; sets differ at least as much."""
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    counts = np.bincount(owner * COUNTERS + (hashed % np.uint64(COUNTERS)).astype(np.int64), minlength=(len(starts) - 1) * COUNTERS)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, COUNTERS)
+
 
+def _counts(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16)
 
-def similar_links(keys: np.ndarray, sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
+
+def _meetings(entry: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    """All pairs (a, b) of entries with few sets; the sets (a, no b) of entries with many."""
+    order = np.lexsort((key, entry))
+    entry, key = entry[order], key[order]
+    once = np.r_[True, (entry[1:] != entry[:-1]) | (key[1:] != key[:-1])]
+    entry, key = entry[once], key[once]
+    edge = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]])
+    size = np.repeat(np.diff(np.r_[edge, len(entry)]), np.diff(np.r_[edge, len(entry)]))
+    many, pairs = size > FEW_SETS, [np.zeros((0, 2), np.int64)]
+    entry_of_few, key_of_few = entry[~many], key[~many]
+    for gap in range(1, FEW_SETS):
+        at = np.flatnonzero(entry_of_few[:-gap] == entry_of_few[gap:])
+        pairs.append(np.stack([key_of_few[at], key_of_few[at + gap]], axis=1))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(np.r_[pairs[:, 0], key[many]]), pa.array([*pairs[:, 1], *[None] * many.sum()], pa.int64()),
+                                       pa.array(np.r_[np.zeros(len(pairs), np.int64), entry[many]])], ["a", "b", "entry"])
+
+
+def similar_links(keys: np.ndarray, size: np.ndarray, counts: np.ndarray, block: np.ndarray, percent: int,
+                  sets: list[np.ndarray] | None = None) -> pa.Table:
     """Links that connect all sets at least ``percent`` similar: between two blocks if there are two, else within one.
 
-    Counts of shingles per counter differ by no more than the sets do, which
-    rules out most pairs; the others are compared shingle by shingle, unless
-    they are connected already.
+    Sets whose counts differ too much are no match; the others are compared
+    shingle by shingle, unless they are connected already.  Without ``sets``,
+    links join all that the counts do not rule out.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    keys, sets, block = keys[order], [sets[i] for i in order], block[order]
-    size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    counts = np.bincount(owner * COUNTERS + (np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64),
-                         minlength=len(sets) * COUNTERS).reshape(-1, COUNTERS).astype(np.int32)
-    group, links, two = np.arange(len(sets)), [], len(np.unique(block)) > 1
-    for x in range(len(sets)):
-        upto = np.searchsorted(size, size[x] * 100 // percent, side="right")
-        left = np.arange(x + 1, upto)
+    order = np.argsort(size, kind="stable")
+    keys, size, counts, block = keys[order], size[order], counts[order], block[order]
+    group, links, two = np.arange(len(keys)), [], len(np.unique(block)) > 1
+    for x in range(len(keys)):
+        left = np.arange(x + 1, np.searchsorted(size, size[x] * 100 // percent, side="right"))
         left = left[(group[left] != group[x]) & ((block[left] != block[x]) | (not two))]
         left = left[np.abs(counts[left] - counts[x]).sum(axis=1) <= _differing(size[left], size[x], percent)]
         while len(left):
             y, left = left[0], left[1:]
-            at = np.minimum(np.searchsorted(sets[y], sets[x]), size[y] - 1)
-            shared = np.count_nonzero(sets[y][at] == sets[x])
-            if 100 * shared >= percent * (size[x] + size[y] - shared):
-                links.append((int(keys[x]), int(keys[y])))
+            if sets:
+                a, b = sets[order[x]], sets[order[y]]
+                shared = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+            if not sets or 100 * shared >= percent * (size[x] + size[y] - shared):
+                links.append((keys[x], keys[y]))
                 group[group == group[y]] = group[x]
                 left = left[group[left] != group[x]]
-    return links
+    links = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _in_blocks(members: DataFrame, by: str) -> DataFrame:
+    """Deal every group's sets to pairs of blocks (columns low, high) of bounded size, so that any two of them meet."""
+    blocks = members.groupBy(by).agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    return (members.join(blocks, by).withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other"))
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -224,11 +253,12 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 hashed, starts = shingle_sets(texts, shingle_words)
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(done, len(texts)), pa.array(np.diff(starts)), pa.array(set_keys(hashed, starts)),
-                    pa.array(fresh.fills_too_few(hashed, starts))], ["doc_id", "n_shingles", "key", "loose"])
+                    pa.array(fresh.fills_too_few(hashed, starts)), pa.array([c.tobytes() for c in shingle_counts(hashed, starts)], pa.binary())],
+                    ["doc_id", "n_shingles", "key", "loose", "counts"])
                 done += len(texts)
 
     id_type = dict(given.dtypes)["doc_id"]
-    measured = materialize(given.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, key long, loose boolean"), "sets")
+    measured = materialize(given.mapInArrow(measure, f"doc_id {id_type}, n_shingles long, key long, loose boolean, counts binary"), "sets")
     index = SegmentIndex(percent, [r.n_shingles for r in measured.where("loose").select("n_shingles").distinct().collect()])
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,43 +274,54 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if rows := [b for b in batches if b.num_rows]:
-            a, b = _meetings(*(np.concatenate([x[c].to_numpy() for x in rows]) for c in ("entry", "key")))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+            yield _meetings(*(np.concatenate([x[c].to_numpy() for x in rows]) for c in ("entry", "key")))
 
-    met = given.select("text").mapInArrow(enter, "entry long, key long").repartition("entry").mapInArrow(meet, "a long, b long")
-    crowds = components(met)
+    met = materialize(given.select("text").mapInArrow(enter, "entry long, key long").repartition("entry")
+                      .mapInArrow(meet, "a long, b long, entry long"), "meetings")
     classes = materialize(measured.where("n_shingles > 0").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "classes")
-    members = materialize(classes.join(crowds.select(F.col("node").alias("key"), F.col("root").alias("crowd")), "key"), "members")
-    blocks = members.groupBy("crowd").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    members = members.join(blocks, "crowd").withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("counts").alias("counts")), "classes")
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                apart = np.abs(_counts(batch["counts"]) - _counts(batch["other_counts"])).sum(axis=1)
+                near = apart <= _differing(batch["n_shingles"].to_numpy(), batch["other_shingles"].to_numpy(), percent)
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    def close_in_block(rows: pa.Table) -> pa.Table:
+        return similar_links(rows["key"].to_numpy(), rows["n_shingles"].to_numpy(), _counts(rows["counts"]), rows["block"].to_numpy(), percent)
+
+    sizes = classes.select(F.col("key").alias("a"), "n_shingles", "counts")
+    others = classes.select(F.col("key").alias("b"), F.col("n_shingles").alias("other_shingles"), F.col("counts").alias("other_counts"))
+    few = met.where("b is not null").select("a", "b").distinct().join(sizes, "a").join(others, "b").mapInArrow(close, "a long, b long")
+    many = _in_blocks(met.where("b is null").select("entry", F.col("a").alias("key")).join(classes.drop("doc_id"), "key"), "entry")
+    crowds = components(few.unionByName(many.groupBy("entry", "low", "high").applyInArrow(close_in_block, "a long, b long")))
+    members = materialize(_in_blocks(classes.drop("counts").join(
+        crowds.select(F.col("node").alias("key"), F.col("root").alias("crowd")), "key"), "crowd"), "members")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in slices(batch["text"], 1 << 20):
                 hashed, starts = shingle_sets(texts, shingle_words)
-                rows = batch.slice(done, len(texts)).select(["key", "crowd", "blocks", "block"])
+                wanted = batch["key"].slice(done, len(texts))
                 sets = pa.array([hashed[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])], pa.binary())
-                same = pa.array(set_keys(hashed, starts) == rows["key"].to_numpy())  # another row may have the same id
-                yield pa.RecordBatch.from_arrays([*rows.columns, sets], [*rows.schema.names, "shingles"]).filter(same)
+                same = pa.array(set_keys(hashed, starts) == wanted.to_numpy())  # another row may have the same id
+                yield pa.RecordBatch.from_arrays([wanted, sets], ["key", "shingles"]).filter(same)
                 done += len(texts)
 
-    texts = given.join(members.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    sets = texts.select("text", "key", "crowd", "blocks", "block").mapInArrow(
-        fetch, "key long, crowd long, blocks int, block int, shingles binary")
-    paired = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    wanted = members.select(F.col("doc_id").alias("_id"), "key").distinct()
+    sets = given.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "key").mapInArrow(fetch, "key long, shingles binary")
 
     def verify(rows: pa.Table) -> pa.Table:
         keys, first = np.unique(rows["key"].to_numpy(), return_index=True)
-        sets = rows["shingles"].take(pa.array(first)).to_pylist()
-        links = similar_links(keys, [np.frombuffer(s, np.uint64) for s in sets], rows["block"].to_numpy()[first], percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"].take(pa.array(first)).to_pylist()]
+        starts = np.r_[0, np.cumsum([len(s) for s in sets])]
+        return similar_links(keys, np.diff(starts), shingle_counts(np.concatenate(sets), starts).astype(np.int16),
+                             rows["block"].to_numpy()[first], percent, sets)
 
-    links = paired.select("key", "crowd", "low", "high", "block", "shingles").groupBy("crowd", "low", "high").applyInArrow(
-        verify, "a long, b long")
+    links = (members.select("key", "crowd", "low", "high", "block").join(sets, "key").groupBy("crowd", "low", "high")
+             .applyInArrow(verify, "a long, b long"))
     nodes = components(links)
     rooted = materialize(classes.join(nodes, classes.key == nodes.node, "left").select(
         "key", "doc_id", F.coalesce("root", "key").alias("root")), "roots")
