@@ -264,3 +264,19 @@ def test_copies_do_not_exceed_the_labelled_texts(spark, monkeypatch):
         rows = [(i, f"copied {n}" if i % 3 else f"own {i}", "aa") for i in range(300)]
         mixing.fit_domains(mixing.by_language(spark.createDataFrame(rows, "doc_id long, text string, lang string")), max_texts=100)
     assert all(50 < k <= 100 for k in seen)
+
+
+def test_grades_do_not_depend_on_the_texts_beside_them():
+    rng = np.random.default_rng(3)
+    model = quality.GradeModel(rng.normal(size=quality.WORD_FEATURES + quality.PAIR_FEATURES), np.array([0.0, 0.5]))
+    alone = model.above(pa.array(["abc def"]))[0]
+    for other in ("x", "zz top", ""):
+        assert np.allclose(model.above(pa.array([other, "abc def", other]))[1], alone, rtol=0, atol=1e-12)
+
+
+def test_items_without_id_beside_others(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"so {passage} on")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, passage), ("b", passage), ("a", passage)], "item_id string, text string")
+    row = decontaminate.mark_passages(docs, items).first()
+    assert (row.hits.n_hit, row.hits["items"]) == (12, [None, "a", "b"])

@@ -127,7 +127,7 @@ def _find(index) -> Column:
                 items, spans = found.get(i, ((), ()))
                 spans = _union([*spans, *((s["start"], s["end"]) for s in before["spans"])])
                 rows.append({"n_words": n, "n_hit": sum(b - a for a, b in spans),
-                             "items": sorted({*items, *before["items"]}),
+                             "items": sorted({*items, *before["items"]}, key=lambda x: (x is not None, x or "")),
                              "spans": [{"start": a, "end": b} for a, b in spans]})
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                                          ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]))
@@ -159,8 +159,8 @@ def mark_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     A passage is any ``passage`` consecutive words of an item, or a whole
     shorter item.  The struct holds ``n_words, n_hit, items`` (ids as text,
     sorted) and ``spans`` (word ranges).  Null and wordless texts have no words
-    and no hits; items without words never match; an empty benchmark marks
-    nothing.  Tasks hold one block of ``block_words`` benchmark words at a
+    and no hits; items without words never match; items without an id are
+    listed as null; an empty benchmark marks nothing.  Tasks hold one block of ``block_words`` benchmark words at a
     time; a larger benchmark takes one pass over the documents per block.
     """
     spark = docs.sparkSession

@@ -31,7 +31,9 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text, word = np.divmod(words, WORD_FEATURES)
     n_words = np.bincount(text, minlength=len(texts))
     pair = (raw[:-1].astype(np.int64) * 257 + raw[1:]) % PAIR_FEATURES if len(raw) else np.zeros(0, np.int64)
-    own = np.repeat(np.arange(len(texts)), np.diff(starts))[1:]
+    own = np.repeat(np.arange(len(texts)), np.diff(starts))
+    inside = own[1:] == own[:-1]  # a pair never spans two texts
+    own, pair = own[1:][inside], pair[inside]
     pairs, count = np.unique(own * PAIR_FEATURES + pair, return_counts=True)
     pair_text, pair = np.divmod(pairs, PAIR_FEATURES)
     share = np.sqrt(count / np.maximum(np.bincount(own, minlength=len(texts)), 1)[pair_text])
