@@ -15,6 +15,7 @@ JOBS = {
     "daily_fleet_availability": availability.daily_fleet_availability_job,
     "outage_days": availability.outage_days_job,
     "service_calendar": control.service_calendar_job,
+    "expected_loads": control.expected_loads_job,
     "load_audit": control.load_audit_job,
     "maintenance_forecast": maintenance.maintenance_forecast_job,
     "bus_day_summary": summary.bus_day_summary_job,

@@ -49,6 +49,29 @@ def test_tire_stints(spark):
     assert [(r.axle, r.km, r.projected_km) for r in rows] == [("Direccional", 4000.0, None), ("Traccion", 5000.0, 15000.0)]
 
 
+def test_stint_after_one_without_readings(spark):
+    moves = spark.createDataFrame(
+        [(i, "T1", axle, 0, DAY + dt.timedelta(days=i), km, km, km)
+         for i, (axle, km) in enumerate([("Direccional", 100.0), ("Tracción", None), ("Direccional", 300.0)])],
+        "IdMovimiento long, Codigo string, TipoEje string, Vida int, Fecha timestamp_ntz, KmVida double, KmTotal double, MmVida double")
+    tires = spark.createDataFrame([("T1", 18.0, 3.0)], "Codigo string, ProfOriginal double, ProfMinima double")
+    scrap = spark.createDataFrame([], "Codigo string, FechaDescarte date, Motivo string")
+    assert [r.km for r in workshop.tire_durability(tires, moves, scrap).orderBy("stint").collect()] == [100.0, None, 200.0]
+
+
+def test_tire_lives_and_first_position(spark):
+    tires = spark.createDataFrame([("T1", "295", "En uso", "2, 0,1", 18.0, 3.0, 1.0)],
+                                  "Codigo string, Dimension string, Estado string, HistoricoVidas string, ProfOriginal double, "
+                                  "ProfMinima double, Precio double")
+    moves = spark.createDataFrame([("T1", DAY, 1, "AAA111", "Montaje", 4, None, "Tracción", 2, 1.0, 1.0, 9.0, 100.0)],
+                                  "Codigo string, Fecha timestamp_ntz, IdMovimiento long, Placa string, TipoInspeccion string, PosicionInicial int, "
+                                  "PosicionFinal int, TipoEje string, Vida int, KmVida double, KmTotal double, ProfMasBaja double, Presion double")
+    scrap = spark.createDataFrame([], "Codigo string, FechaDescarte date, Motivo string")
+    fleet = spark.createDataFrame([("AAA111", "B1")], "Placa string, CodigoBus string")
+    row = workshop.tire_facts(tires, moves, scrap, fleet).first()
+    assert (row.lives, row.wheel, row.bus_code) == (2, 4, "B1")
+
+
 def test_jobs_keep_every_record(spark, root):
     assert workshop.work_orders_job(spark, root).count() == spark.read.parquet(f"{root}/maintenance_orders.parquet").select("WoNum").distinct().count()
     records = spark.read.parquet(f"{root}/feed_records.parquet")

@@ -6,7 +6,7 @@ km AS (SELECT f.idVehiculo AS bus_id, CAST(date_trunc('month', o.ReadingDate) AS
 kwh AS (SELECT bus_id, CAST(date_trunc('month', day) AS DATE) AS month, sum(energy_kwh) AS kwh FROM eff GROUP BY 1, 2),
 m AS (SELECT coalesce(km.bus_id, kwh.bus_id) AS bus_id, coalesce(km.month, kwh.month) AS month, km.km, kwh.kwh
       FROM km FULL JOIN kwh ON km.bus_id = kwh.bus_id AND km.month = kwh.month),
-r AS (SELECT *, CASE WHEN kwh IS NOT NULL THEN sum(kwh) OVER w / nullif(sum(km) OVER w, 0) END AS kpk
+r AS (SELECT *, CASE WHEN kwh IS NOT NULL THEN sum(kwh) OVER w / nullif(sum(km) FILTER (WHERE kwh IS NOT NULL) OVER w, 0) END AS kpk
       FROM m WINDOW w AS (PARTITION BY bus_id ORDER BY month ROWS UNBOUNDED PRECEDING)),
 med AS (SELECT median(kpk) AS med FROM r),
 o AS (SELECT r.bus_id, r.month, r.km, coalesce(r.kpk, med.med) AS kwh_per_km FROM r, med WHERE r.km IS NOT NULL),

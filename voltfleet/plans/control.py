@@ -33,6 +33,12 @@ def calendar(spark: SparkSession, start: dt.date, end: dt.date,
                         listed(atypical).alias("atypical"))
 
 
+def service_calendar(cal: DataFrame, activity: DataFrame) -> DataFrame:
+    """The calendar with the number of buses that served each day."""
+    served = activity.groupBy(F.col("Fecha").alias("day")).agg(F.count_distinct("CodigoBus").alias("buses"))
+    return cal.join(served, "day", "left").fillna(0, ["buses"])
+
+
 # Business-time column of each feed, as the load audit reports its newest date.
 BUSINESS_DATE = {
     "telemetry_frames": lambda: F.to_date(parse_day_first("fechaHoraLecturaDato")),
@@ -99,10 +105,32 @@ def catalogue_frame(spark: SparkSession, entries: Sequence[tuple[str, int, Seque
     return spark.createDataFrame(rows, "table_name string, frequency int, fixed_days array<int>")
 
 
-def expected_loads(cal: DataFrame, entries: Sequence[tuple[str, int, Sequence[int] | None]]) -> DataFrame:
-    """Tables due per business day: daily ones, those whose fixed days include
-    the day of month, and other frequencies on Mondays.  The catalogue is a
-    short parameter list evaluated per day as an array, so no join is needed."""
+# When each feed is due: (table, frequency in days, fixed days of the month).
+LOAD_CATALOGUE = [
+    *[(name, 1, None) for name in ("telemetry_frames", "bus_activity", "charge_sessions", "charger_faults", "charging_polls",
+                                   "odometer_readings", "outages")],
+    ("fleet", 7, None),
+    *[(name, 0, [1, 15]) for name in ("dispatch_cases", "breakdown_cases", "safety_cases", "conduct_cases")],
+]
+
+
+def days_with_data(tables: Tables, names: Sequence[str]) -> DataFrame:
+    """Each day on which a table has rows, by its business time (columns day, table_name)."""
+    out = None
+    for name in names:
+        days = getattr(tables, name).select(BUSINESS_DATE[name]().alias("day"), F.lit(name).alias("table_name")).distinct()
+        out = days if out is None else out.unionByName(days)
+    return out
+
+
+def expected_loads(cal: DataFrame, loaded: DataFrame,
+                   entries: Sequence[tuple[str, int, Sequence[int] | None]] = LOAD_CATALOGUE) -> DataFrame:
+    """Tables due per business day, and those of them that brought no data for it.
+
+    Due are daily tables, those whose fixed days include the day of month, and
+    other frequencies on Mondays.  The catalogue is a short parameter list
+    evaluated per day as an array; ``loaded`` holds the days with data
+    (``day, table_name``)."""
     cat = F.array(*[F.struct(F.lit(n).alias("name"), F.lit(f).alias("frequency"),
                              F.array(*[F.lit(x) for x in (d or [])]).cast("array<int>").alias("fixed"))
                     for n, f, d in entries])
@@ -115,15 +143,18 @@ def expected_loads(cal: DataFrame, entries: Sequence[tuple[str, int, Sequence[in
 
     days = cal.filter("business_day").withColumn(
         "tables", F.array_sort(F.transform(F.filter(cat, is_due), lambda x: x["name"])))
-    return days.select("day", F.size("tables").cast("long").alias("due"), "tables")
+    found = loaded.groupBy("day").agg(F.collect_set("table_name").alias("_found"))
+    missing = F.array_except("tables", F.coalesce("_found", F.array().cast("array<string>")))
+    return days.join(found, "day", "left").select("day", F.size("tables").cast("long").alias("due"), "tables",
+                                                  F.array_sort(missing).alias("missing"))
 
 
 def freshness_indicator(runs: DataFrame, catalogue: DataFrame, cal: DataFrame) -> DataFrame:
     """Per load run, 1 / 0 / null on-time indicator (first matching rule wins)."""
     w = Window.partitionBy("table_name").orderBy("run_day")
     r = runs.withColumn("days_since_previous", F.datediff("run_day", F.lag("run_day").over(w)))
-    r = r.join(F.broadcast(catalogue), "table_name", "left")
-    r = r.join(F.broadcast(cal.select(F.col("day").alias("run_day"), "business_day")), "run_day", "left")
+    r = r.join(catalogue, "table_name", "left")
+    r = r.join(cal.select(F.col("day").alias("run_day"), "business_day"), "run_day", "left")
     business = F.coalesce("business_day", F.lit(False))
     fixed = F.col("fixed_days").isNotNull() & (F.size("fixed_days") > 0)
     ind = (F.when(F.col("error").isNotNull(), F.when(business, 0))
@@ -136,6 +167,9 @@ def freshness_indicator(runs: DataFrame, catalogue: DataFrame, cal: DataFrame) -
 
 # ----------------------------------------------------------------- jobs ---
 
+QUARTER = dt.date(2024, 1, 1), dt.date(2024, 3, 31)
+
+
 def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return load_audit(spark, root)
 
@@ -145,4 +179,8 @@ def table_sizes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def service_calendar_job(spark: SparkSession, root: str) -> DataFrame:
-    return calendar(spark, dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+    return service_calendar(calendar(spark, *QUARTER), Tables(spark, root).bus_activity)
+
+
+def expected_loads_job(spark: SparkSession, root: str) -> DataFrame:
+    return expected_loads(calendar(spark, *QUARTER), days_with_data(Tables(spark, root), [name for name, _, _ in LOAD_CATALOGUE]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.parse import int_list
 from ..functions.text import blank_to_null, fold_accents, squish
 from ..operators.aggregates import latest_per_key
 from ..operators.joins import asof_join
@@ -57,20 +58,19 @@ def work_orders(orders: DataFrame, readings: DataFrame, fleet: DataFrame) -> Dat
 def tire_facts(tires: DataFrame, movements: DataFrame, scrap: DataFrame, fleet: DataFrame) -> DataFrame:
     """One row per tire: stock data, where it was last seen, its tread and how much of it is used up.
 
-    ``lives`` is the number of lives in the tire's history; a scrapped tire
-    keeps its last position and says when and why it was scrapped.
+    ``lives`` is the highest life in the tire's history; a scrapped tire keeps
+    its last position and says when and why it was scrapped.
     """
-    last = latest_per_key(movements.select("Codigo", "Fecha", "IdMovimiento", "Placa", "TipoInspeccion", "PosicionFinal",
+    last = latest_per_key(movements.select("Codigo", "Fecha", "IdMovimiento", "Placa", "TipoInspeccion", "PosicionInicial", "PosicionFinal",
                                            "TipoEje", "Vida", "KmVida", "KmTotal", "ProfMasBaja", "Presion"),
                           ["Codigo"], ["Fecha", "IdMovimiento"])
     buses = fleet.select(F.col("Placa"), F.col("CodigoBus").alias("bus_code"))
     out = latest_per_key(scrap.select("Codigo", "FechaDescarte", "Motivo"), ["Codigo"], ["FechaDescarte", "Motivo"])
     used = (F.col("ProfOriginal") - F.col("ProfMasBaja")) / F.when(F.col("ProfOriginal") > F.col("ProfMinima"),
                                                                   F.col("ProfOriginal") - F.col("ProfMinima"))
-    lives = F.size(F.filter(F.split(F.coalesce("HistoricoVidas", F.lit("")), ","), lambda x: F.trim(x) != ""))
     return (tires.join(last, "Codigo", "left").join(buses, "Placa", "left").join(out, "Codigo", "left").select(
-        F.col("Codigo").alias("tire"), F.col("Dimension").alias("size"), F.col("Estado").alias("state"), lives.alias("lives"),
-        "bus_code", F.col("PosicionFinal").alias("wheel"), fold_accents("TipoEje").alias("axle"),
+        F.col("Codigo").alias("tire"), F.col("Dimension").alias("size"), F.col("Estado").alias("state"), F.array_max(int_list("HistoricoVidas")).alias("lives"),
+        "bus_code", F.coalesce("PosicionFinal", "PosicionInicial").alias("wheel"), fold_accents("TipoEje").alias("axle"),
         F.col("TipoInspeccion").alias("last_movement"), F.col("Fecha").alias("last_seen"), F.col("KmVida").alias("km_life"),
         F.col("KmTotal").alias("km_total"), F.col("ProfMasBaja").alias("tread_mm"), F.col("Presion").alias("pressure"),
         used.alias("tread_used"), F.col("Precio").alias("price"), F.col("FechaDescarte").alias("scrapped_on"),
@@ -81,7 +81,8 @@ def tire_durability(tires: DataFrame, movements: DataFrame, scrap: DataFrame) ->
     """Kilometres of every stint of a tire's first life on one axle type, and the life to expect there.
 
     A stint runs while successive movements name the same axle type; its
-    kilometres are those from the end of the stint before it.  ``projected_km``
+    kilometres are those since the last reading before it, null without a
+    reading of its own.  ``projected_km``
     extends the tire's wear to its least tread; ``axle_projected_km`` is the
     mean over the tires last seen on that axle type.  Scrapped tires report
     their stints but do not count towards the projection.
@@ -95,7 +96,7 @@ def tire_durability(tires: DataFrame, movements: DataFrame, scrap: DataFrame) ->
               .groupBy("tire", "stint").agg(F.first("axle").alias("axle"), F.min("Fecha").alias("from_ts"), F.max("Fecha").alias("to_ts"),
                                             F.max("KmTotal").alias("_km"), F.max("KmVida").alias("_life_km"), F.max("MmVida").alias("_life_mm")))
     in_order = Window.partitionBy("tire").orderBy("stint")
-    stints = (stints.withColumn("km", F.col("_km") - F.coalesce(F.lag("_km").over(in_order), F.lit(0.0)))
+    stints = (stints.withColumn("km", F.col("_km") - F.coalesce(F.max("_km").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
               .withColumn("_last", F.lead("stint").over(in_order).isNull()))
     depth = tires.select(F.col("Codigo").alias("tire"), (F.col("ProfOriginal") - F.col("ProfMinima")).alias("_depth"))
     gone = scrap.select(F.col("Codigo").alias("tire"), F.lit(True).alias("scrapped")).distinct()
