@@ -80,24 +80,6 @@ def outage_days(outages: DataFrame, as_of: dt.date) -> DataFrame:
                     (F.col("day") == F.col("_e")).alias("last_day"))
 
 
-def reload_trailing(target: DataFrame, source: DataFrame, day: Column, as_of: dt.date,
-                    days: int = 20) -> DataFrame:
-    """Target rows outside the trailing window plus every source row inside it.
-
-    Window days the source no longer has are emptied as well, and running it
-    again with the same source gives the same table.
-    """
-    lo = as_of - dt.timedelta(days=days)
-    inside = F.coalesce(day.between(F.lit(lo), F.lit(as_of)), F.lit(False))
-    return target.filter(~inside).unionByName(source.filter(inside))
-
-
-def write_version(df: DataFrame, path: str) -> str:
-    """Write a new table version to ``path`` (a fresh folder) and return it."""
-    df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 # ----------------------------------------------------------------- jobs ---
 
 AS_OF_CUT = dt.datetime(2024, 4, 1, 5, 30)

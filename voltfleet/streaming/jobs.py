@@ -7,6 +7,7 @@ from typing import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.time import epoch, epoch_micros, parse_day_first, seconds_between
@@ -23,6 +24,7 @@ def wall_clock_of(c: F.Column) -> F.Column:
     """Back from an ``event_time`` instant to the wall-clock ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch())
 from ..operators.aggregates import first_non_null, latest_per_key
+from ..operators.warehouse import PartTable
 from ..plans.telemetry import FRAME_COLUMNS, spread_for_write, typed
 from ..sources.tables import SCHEMAS
 
@@ -180,22 +182,23 @@ def fault_episode_stream(spark: SparkSession, src: str, out: str, checkpoint: st
 STATE_COLUMNS = ["bus_id", "poll_ts", "dispenser", "bay", "state", "soc", "target_soc", "odometer"]
 
 
+def vehicle_states(spark: SparkSession, out: str) -> PartTable:
+    """The table of newest polls, one row per bus."""
+    return PartTable(spark, out, T.StructType.fromDDL(
+        "bus_id long, poll_ts timestamp_ntz, dispenser string, bay string, state string, soc int, target_soc int, odometer long"))
+
+
 def latest_vehicle_state(spark: SparkSession, src: str, out: str, checkpoint: str) -> None:
-    """Newest poll per bus, rewritten as a whole table after every batch
-    (state holds one row per bus)."""
-    p = _source(spark, "charging_polls", src)
-    agg = p.groupBy("idVehiculo").agg(F.max_by(
-        F.struct("FechaActual", "Dispensador", "Bahia", "estado", "SOCActual", "SOCObjetivo",
-                 "kilometrosOdometro"), F.col("FechaActual")).alias("r"))
+    """Keep the newest poll per bus: each batch rewrites only the hash buckets of the buses it brings news of."""
+    newest = _source(spark, "charging_polls", src).groupBy("idVehiculo").agg(F.max_by(
+        F.struct("FechaActual", "Dispensador", "Bahia", "estado", "SOCActual", "SOCObjetivo", "kilometrosOdometro"),
+        F.col("FechaActual")).alias("r"))
+    rows = newest.select("idVehiculo", "r.*").toDF(*STATE_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("idVehiculo").alias("bus_id"), F.col("r.FechaActual").alias("poll_ts"),
-                     F.col("r.Dispensador").alias("dispenser"), F.col("r.Bahia").alias("bay"),
-                     F.col("r.estado").alias("state"), F.col("r.SOCActual").alias("soc"),
-                     F.col("r.SOCObjetivo").alias("target_soc"),
-                     F.col("r.kilometrosOdometro").alias("odometer")).write.mode("overwrite").parquet(out)
+        vehicle_states(batch.sparkSession, out).merge_latest(batch, ["bus_id"], ["poll_ts"], version=batch_id)
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    _run(rows.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 # ------------------------------------------------------- charge states -----
