@@ -12,6 +12,7 @@ JOBS = {
     "headway_regularity": service.headway_regularity_job,
     "driver_monthly_record": service.driver_monthly_record_job,
     "charger_fault_impact": service.charger_fault_impact_job,
+    "trip_driving_profile": service.trip_driving_profile_job,
 }
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,21 +29,42 @@ def first_non_null(value: str | Column, order: Column) -> Column:
     return F.min_by(v, F.when(v.isNotNull(), order))
 
 
+def exact_median(df: DataFrame, by: Sequence[str], value: str | Column, out: str) -> DataFrame:
+    """The exact median of the non-null values of every ``by`` group (of all rows without ``by``).
+
+    Equal to ``median``, which holds all values of a group in one task.  Here
+    the distinct values and their counts are dealt out in ranges, and only the
+    range that holds a group's middle is looked at row by row.
+    """
+    by = list(by)
+    counts = (df.select(*by, (F.col(value) if isinstance(value, str) else value).cast("double").alias("_value"))
+              .filter(F.col("_value").isNotNull()).groupBy(*by, "_value").agg(F.count(F.lit(1)).alias("_n")))
+    placed = (counts.repartitionByRange(*by, "_value").withColumn("_range", F.spark_partition_id())
+              .checkpoint())  # ranges must not move between the two reads
+    group = Window.partitionBy(*by)
+    ranges = (placed.groupBy(*by, "_range").agg(F.sum("_n").alias("_size"))
+              .withColumn("_upto", F.sum("_size").over(group.orderBy("_range"))).withColumn("_all", F.sum("_size").over(group))
+              .withColumns({"_low": F.floor((F.col("_all") - 1) / 2), "_high": F.floor(F.col("_all") / 2)})
+              .filter((F.col("_upto") > F.col("_low")) & (F.col("_upto") - F.col("_size") <= F.col("_high"))))
+    inside = Window.partitionBy(*by, "_range").orderBy("_value")
+    rank = F.col("_upto") - F.col("_size") + F.sum("_n").over(inside)
+    middle = placed.join(ranges, [*by, "_range"]).withColumn("_rank", rank)
+    return middle.groupBy(*by).agg((F.min(F.when(F.col("_rank") > F.col("_low"), F.col("_value"))) * 0.5
+                                    + F.min(F.when(F.col("_rank") > F.col("_high"), F.col("_value"))) * 0.5).alias(out))
+
+
 def mad_inliers(df: DataFrame, by: Sequence[str], value: str, out: str,
                 k: float = 2.0) -> DataFrame:
     """Flag ``abs(x - median) <= k * MAD`` within each ``by`` group.
 
     MAD is the median of absolute deviations from the group median, both
     medians exact and over non-null values (no 1.4826 scaling).  A null value
-    is never an inlier.  Two grouped aggregates are joined back on ``by``;
-    they hold one row per group.
+    is never an inlier.  The input is written once, to the session's
+    checkpoint folder, and read for each of the two medians.
     """
-    by = list(by)
-    x = F.col(value)
-    med = df.filter(x.isNotNull()).groupBy(*by).agg(F.median(value).alias("_mad_med"))
-    dev = (df.filter(x.isNotNull()).join(med, by)
-           .groupBy(*by).agg(F.median(F.abs(x - F.col("_mad_med"))).alias("_mad_mad")))
-    stats = med.join(dev, by)
-    flagged = df.join(stats, by, "left").withColumn(
-        out, F.coalesce(F.abs(x - F.col("_mad_med")) <= F.lit(k) * F.col("_mad_mad"), F.lit(False)))
-    return flagged.drop("_mad_med", "_mad_mad")
+    by, df = list(by), df.checkpoint()
+    medians = exact_median(df, by, value, "_median")
+    apart = df.join(medians, by, "left").withColumn("_apart", F.abs(F.col(value) - F.col("_median")))
+    flagged = apart.join(exact_median(apart, by, "_apart", "_mad"), by, "left")
+    return (flagged.withColumn(out, F.coalesce(F.col("_apart") <= F.lit(k) * F.col("_mad"), F.lit(False)))
+            .select(*df.columns, out))

@@ -57,3 +57,32 @@ def within_interval(points: DataFrame, intervals: DataFrame, by: Sequence[str],
     cond = [points[k] == intervals[k] for k in by]
     cond += [points[ts] >= intervals[lo], points[ts] <= intervals[hi]]
     return points.join(intervals, on=cond, how="left_semi")
+
+
+def interval_join(points: DataFrame, intervals: DataFrame, by: Sequence[str], ts: str, lo: str, hi: str,
+                  payload: Sequence[str], bucket_seconds: int = 3600) -> DataFrame:
+    """Attach to each point every interval of the same key whose inclusive ``[lo, hi]`` holds it.
+
+    One row per match, with the ``payload`` columns of the interval; points
+    outside all intervals, null keys and null times give none.  Intervals are
+    cut into time buckets and joined on key and bucket, so the points of a
+    busy key are spread over many tasks and compared with few intervals.
+    """
+    by, payload = list(by), list(payload)
+    buckets = F.when(F.col(lo) <= F.col(hi), F.sequence(time_bucket(lo, bucket_seconds), time_bucket(hi, bucket_seconds)))
+    cut = intervals.select(*by, F.struct(F.col(lo).alias("lo"), F.col(hi).alias("hi"), *payload).alias("_interval"),
+                           F.explode(buckets).alias("_bucket"))
+    return (points.withColumn("_bucket", time_bucket(ts, bucket_seconds)).join(cut, [*by, "_bucket"])
+            .filter(F.col(ts).between(F.col("_interval.lo"), F.col("_interval.hi")))
+            .select(*points.columns, *[F.col("_interval")[c].alias(c) for c in payload]))
+
+
+def not_in(df: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is not among the listed ones, as SQL's ``NOT IN`` has it.
+
+    A null in the list gives no rows, and so does a null key unless the list is
+    empty.  The list is joined by equality, never compared row by row.
+    """
+    counts = listed.agg(F.struct(F.count(F.lit(1)).alias("rows"), F.count(key).alias("known"))).scalar()
+    rest = df.join(listed.select(key).distinct(), key, "left_anti")
+    return rest.filter((counts["rows"] == 0) | ((counts["rows"] == counts["known"]) & F.col(key).isNotNull())).select(*df.columns)

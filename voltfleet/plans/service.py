@@ -9,9 +9,12 @@ from ..functions.numeric import ratio
 from ..functions.parse import parse_number
 from ..functions.text import blank_to_null
 from ..functions.time import seconds_between
+from ..operators.aggregates import latest_per_key
+from ..operators.joins import interval_join
 from ..sources.tables import Tables
 from .energy import sessions
 from .operations import activity_timeline
+from .telemetry import frames_of
 
 # Upheld incidents that count in a driver's record, by the column that counts them.
 INCIDENT_KINDS = {"absences": "Ausentismo", "fleet_damage": "Daño a Flota", "infractions": "Infracciones",
@@ -91,6 +94,28 @@ def charger_fault_impact(faults: DataFrame, charged: DataFrame) -> DataFrame:
             .withColumn("soc_lost", F.col("clean_soc_gained") - F.col("soc_gained")))
 
 
+def trip_driving_profile(trips: DataFrame, frames: DataFrame) -> DataFrame:
+    """Speed, alarms and harsh manoeuvres of every driven trip, from the frames its bus sent between real start and end.
+
+    Trips without a real start or duration are left out; those without frames
+    stay.  A frame sent during two overlapping trips counts for both.
+    """
+    driven = (latest_per_key(trips, ["IdViaje"], [c for c in trips.columns if c != "IdViaje"])
+              .filter(F.col("InicioReal").isNotNull() & (F.col("DuracionReal") > 0))
+              .select(F.col("IdViaje").alias("trip_id"), F.col("Fecha").alias("day"), F.col("Conductor").alias("driver_id"),
+                      F.col("Linea").alias("line"), F.col("Vehiculo").alias("vehicle_id"), F.col("InicioReal").alias("from_ts"),
+                      F.timestamp_add("SECOND", F.col("DuracionReal"), F.col("InicioReal")).alias("to_ts")))
+    sent = interval_join(frames.select("vehicle_id", "read_ts", "feed", "speed"), driven, ["vehicle_id"], "read_ts", "from_ts", "to_ts",
+                         ["trip_id"])
+    found = sent.groupBy("trip_id").agg(
+        F.count(F.lit(1)).alias("frames"), F.avg(F.when(F.col("feed") == "P20", F.col("speed"))).alias("mean_speed"),
+        F.max("speed").alias("max_speed"), F.count_if(F.col("feed").startswith("ALA")).alias("alarms"),
+        F.count_if(F.col("feed").isin("ALA1", "ALA2")).alias("harsh"), F.count_if(F.col("feed") == "ALA3").alias("speeding"))
+    counts = ["frames", "alarms", "harsh", "speeding"]
+    return driven.join(found, "trip_id", "left").fillna(0, counts).select(
+        "trip_id", "day", "driver_id", "line", "frames", "mean_speed", "max_speed", "alarms", "harsh", "speeding")
+
+
 def headway_regularity_job(spark: SparkSession, root: str) -> DataFrame:
     return headway_regularity(activity_timeline(Tables(spark, root).bus_activity))
 
@@ -104,3 +129,8 @@ def driver_monthly_record_job(spark: SparkSession, root: str) -> DataFrame:
 def charger_fault_impact_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return charger_fault_impact(t.charger_faults, sessions(t.charge_sessions))
+
+
+def trip_driving_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return trip_driving_profile(t.trips, frames_of(t.telemetry_frames))

@@ -144,9 +144,33 @@ def compact_daily(raw: DataFrame, dst: str, day: str = "file_date", feed_col: st
     return summary
 
 
-def read_xml_records(responses: DataFrame, text_col: str, row_tag: str, schema: T.StructType) -> DataFrame:
-    """Rows of every ``<row_tag>`` element in landed XML responses (SOAP or
-    XML-RPC bodies), typed with ``schema``; one response per input row."""
-    items = F.regexp_extract_all(F.col(text_col), F.lit(rf"(<{row_tag}[\s>].*?</{row_tag}>)"), 1)
-    return (responses.select(F.explode(items).alias("_x"))
-            .select(F.from_xml("_x", schema, {"rowTag": row_tag}).alias("r")).select("r.*"))
+def _leaves(schema: T.StructType, above: str = "") -> list[tuple[str, T.StructField]]:
+    return [leaf for f in schema for leaf in (
+        _leaves(f.dataType, f"{above}`{f.name}`.") if isinstance(f.dataType, T.StructType) else [(f"{above}`{f.name}`", f)])]
+
+
+def _as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, _as_text(f.dataType) if isinstance(f.dataType, T.StructType) else T.StringType())
+                         for f in schema])
+
+
+def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema: T.StructType) -> DataFrame:
+    """One row per ``<row_tag>`` element of the XML responses below ``path``, nested values as columns of their own.
+
+    Values take the types that ``schema`` declares; blank ones are null.
+    ``damaged`` marks records with a value that does not fit its type: that
+    value is null, the others stay, and ``raw`` keeps the record as XML.  A
+    response that is no valid XML gives a damaged row with its text.
+    """
+    names = [f.name for f in schema]
+    records = (spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
+               .option("columnNameOfCorruptRecord", "_unreadable")
+               .schema(T.StructType([*_as_text(schema), T.StructField("_unreadable", T.StringType())])).load(path))
+    typed, misfits = [], F.col("_unreadable").isNotNull()
+    for name, field in _leaves(schema):
+        text = F.when(F.trim(name) != "", F.col(name))
+        value = text.try_cast(field.dataType)
+        typed.append(value.alias(field.name))
+        misfits |= text.isNotNull() & value.isNull()
+    raw = F.coalesce("_unreadable", F.to_xml(F.struct(*names), {"rowTag": row_tag}))
+    return records.select(*typed, misfits.alias("damaged"), F.when(misfits, raw).alias("raw"))
