@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from voltfleet.functions.text import title_case
 from voltfleet.functions.time import service_clock
@@ -11,17 +11,9 @@ from voltfleet.plans.reference_sql import reference_sql
 from tests.oracle import assert_same, duck
 
 
-def test_duty_blocks_match_reference_sql(spark, root):
-    got = duties.duty_schedules_job(spark, root).select(
-        "block_type", "day", "bus_code", "driver_id", "start_ts", "end_ts", "trips", "stops")
-    assert_same(got, duck(root), reference_sql("duty_blocks"))
-
-
-def test_pieces_cover_each_vehicle_day_exactly(spark, root):
-    d = duties.duty_schedules_job(spark, root)
-    veh = d.filter("block_type = 'vehicle'").select("day", "bus_code", "stops")
-    pcs = d.filter("block_type = 'piece'").groupBy("day", "bus_code").agg(F.sum("stops").alias("stops"))
-    assert veh.exceptAll(pcs).count() == 0 and pcs.exceptAll(veh).count() == 0
+@pytest.mark.parametrize("name, job", [("duty_schedules", duties.duty_schedules_job), ("trip_cycle_times", duties.trip_cycle_times_job)])
+def test_matches_reference_sql(spark, root, name, job):
+    assert_same(job(spark, root), duck(root), reference_sql(name))
 
 
 def test_service_clock_rolls_early_clocks(spark):
@@ -34,9 +26,3 @@ def test_service_clock_rolls_early_clocks(spark):
 def test_title_case_after_punctuation(spark):
     df = spark.createDataFrame([("  maria  del-pilar/ruiz ",), ("JOSÉ ÁLVAREZ",)], "n string")
     assert [r[0] for r in df.select(title_case("n")).collect()] == ["Maria Del-Pilar/Ruiz", "José Álvarez"]
-
-
-def test_trip_cycle_times_shape(spark, root):
-    t = duties.trip_cycle_times_job(spark, root)
-    assert t.count() == t.select("line", "direction").distinct().count() > 0
-    assert t.filter("real_to_planned <= 0 OR on_plan_share > 1").count() == 0

@@ -1,94 +1,68 @@
-"""Duty schedules and trip cycle times from the dispatch system's stop arrivals.
-
-Arrivals after midnight are stored as early clock times of the same service
-day; ``service_clock`` places them on the next calendar day so durations and
-block ends are right.  Crew pieces are runs of consecutive arrivals of one bus
-driven by the same driver.
-"""
+"""Duty schedules and trip cycle times from the dispatch system's planned trips."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numeric import ratio
-from ..functions.text import title_case
-from ..functions.time import seconds_between, service_clock
-from ..operators.windows import mark_starts, number_groups, time_bucket
+from ..functions.parse import parse_number
+from ..functions.time import seconds_between
 from ..sources.tables import Tables
 
-DUTY_COLUMNS = ["block_type", "day", "bus_code", "driver_id", "driver_name", "piece", "start_ts", "end_ts",
-                "hours", "trips", "stops"]
-
-
-def service_arrivals(activity: DataFrame) -> DataFrame:
-    """Distinct arrivals with real and planned service timestamps."""
-    a = activity.distinct()
-    return a.select(
-        F.col("Fecha").alias("day"), F.col("CodigoBus").alias("bus_code"), F.col("NumeroBus").alias("bus_id"),
-        F.col("Conductor").alias("driver_id"), title_case("NombreConductor").alias("driver_name"),
-        F.col("Linea").alias("line"), F.col("SentidoRuta").alias("direction"), F.col("Descripcion").alias("stop"),
-        F.col("ViajeLinea").alias("trip"), service_clock("Fecha", "HoraLlegada").alias("arrival_ts"),
-        F.when(F.col("HoraReferencia").isNotNull(), service_clock("Fecha", "HoraReferencia")).alias("planned_ts"))
-
-
-def _block(df: DataFrame, keys: list[str], block_type: str) -> DataFrame:
-    g = df.groupBy(*keys).agg(
-        F.min("arrival_ts").alias("start_ts"), F.max("arrival_ts").alias("end_ts"),
-        F.count_distinct("trip").alias("trips"), F.count(F.lit(1)).alias("stops"),
-        F.max("driver_name").alias("_name"))
-    cols = {c: (F.col(c) if c in keys else F.lit(None)) for c in ("day", "bus_code", "driver_id")}
-    return g.select(
-        F.lit(block_type).alias("block_type"), cols["day"].cast("date").alias("day"),
-        cols["bus_code"].cast("string").alias("bus_code"), cols["driver_id"].cast("string").alias("driver_id"),
-        (F.col("_name") if "driver_id" in keys else F.lit(None)).cast("string").alias("driver_name"),
-        (F.col("piece") if "piece" in keys else F.lit(None)).cast("int").alias("piece"),
-        "start_ts", "end_ts", (seconds_between("start_ts", "end_ts") / 3600.0).alias("hours"), "trips", "stops")
-
-
-def duty_schedules(activity: DataFrame, fleet: DataFrame, bucket_seconds: int | None = 3600) -> DataFrame:
-    """Driver, vehicle and crew-piece duty blocks per service day.
-
-    Only buses of the fleet are scheduled.  A crew piece starts at a bus's
-    first arrival of the day and wherever the driver differs from the
-    previous arrival's driver.
+DELETED = "Eliminado"
+# Trips that covered less of their route were cut short and say nothing about its cycle time.
+LEAST_COVERED = 0.9
+
+
+def duty_schedules(trips: DataFrame) -> DataFrame:
+    """Duty blocks of each service day: of every driver, of every vehicle, and of every piece of a driver's work.
+
+    A block runs from its first planned start to its last planned end.  Clock
+    times past 24 hours fall on the next calendar day.  Deleted trips belong
+    to no block, and trips without a driver only to their vehicle's.
+    """
+    planned = trips.dropDuplicates(["IdViaje"]).filter(~F.coalesce(F.col("EstadoOperacion") == DELETED, F.lit(False)))
+
+    def block(kind: str, driver: bool, vehicle: bool, piece: bool) -> Column:
+        none = F.lit(None)
+        return F.struct(F.lit(kind).alias("block_type"), (F.col("Conductor") if driver else none.cast("string")).alias("driver_id"),
+                        (F.col("Vehiculo") if vehicle else none.cast("string")).alias("bus_code"),
+                        (F.col("Pieza") if piece else none.cast("int")).alias("piece"))
+
+    def clock(seconds: str) -> Column:
+        return F.timestamp_add("SECOND", F.col(seconds), F.col("Fecha").cast("timestamp_ntz"))
+
+    blocks = F.array(block("driver", True, False, False), block("vehicle", False, True, False), block("piece", True, False, True))
+    dealt = (planned.select(F.col("Fecha").alias("day"), clock("InicioPlan").alias("start_ts"), clock("FinPlan").alias("end_ts"),
+                            F.inline(blocks)).filter((F.col("block_type") == "vehicle") | F.col("driver_id").isNotNull()))
+    return (dealt.groupBy("block_type", "day", "driver_id", "bus_code", "piece")
+            .agg(F.sum(seconds_between("start_ts", "end_ts") / 3600).alias("driving_hours"), F.min("start_ts").alias("start_ts"),
+                 F.max("end_ts").alias("end_ts"), F.count(F.lit(1)).alias("trips"))
+            .select("block_type", "day", "driver_id", "bus_code", "piece", "start_ts", "end_ts",
+                    (seconds_between("start_ts", "end_ts") / 3600).alias("hours"), "driving_hours", "trips"))
+
+
+def trip_cycle_times(trips: DataFrame) -> DataFrame:
+    """Real against planned cycle time, length and speed of each route and direction.
+
+    Counts trips with a real duration that covered most of the route's length.
     """
-    arr = service_arrivals(activity).join(fleet.select(F.col("CodigoBus").alias("bus_code")), "bus_code", "left_semi")
-    drivers = _block(arr.filter(F.col("driver_id").isNotNull()), ["day", "driver_id"], "driver")
-    vehicles = _block(arr, ["day", "bus_code"], "vehicle")
-    bucket = time_bucket("arrival_ts", bucket_seconds) if bucket_seconds else None
-    marked = mark_starts(arr, ["day", "bus_code"], ["arrival_ts", "stop", "trip"],
-                         lambda prev: ~prev["driver_id"].eqNullSafe(F.col("driver_id")),
-                         ["driver_id"], "_piece", bucket=bucket)
-    numbered = number_groups(marked.select("day", "bus_code", "_piece").distinct(), ["day", "bus_code"],
-                             "_piece", "piece")
-    pieces = _block(marked.join(numbered, ["day", "bus_code", "_piece"]),
-                    ["day", "bus_code", "piece", "driver_id"], "piece")
-    return drivers.unionByName(vehicles).unionByName(pieces).select(*DUTY_COLUMNS)
-
-
-def trip_cycle_times(activity: DataFrame) -> DataFrame:
-    """Per line and direction: trips, mean real and planned cycle minutes,
-    their ratio and the share of trips no longer than planned."""
-    arr = service_arrivals(activity)
-    trips = (arr.groupBy("day", "bus_code", "trip", "line", "direction")
-             .agg(F.min("arrival_ts").alias("_a"), F.max("arrival_ts").alias("_b"),
-                  F.min("planned_ts").alias("_pa"), F.max("planned_ts").alias("_pb"),
-                  F.count_distinct("stop").alias("stops"))
-             .withColumn("real_s", seconds_between("_a", "_b"))
-             .withColumn("planned_s", seconds_between("_pa", "_pb")))
-    return trips.groupBy("line", "direction").agg(
-        F.count(F.lit(1)).alias("trips"), F.avg("stops").alias("avg_stops"),
-        (F.avg("real_s") / 60.0).alias("avg_real_min"), (F.avg("planned_s") / 60.0).alias("avg_planned_min"),
-        ratio(F.sum(F.when(F.col("planned_s").isNotNull(), F.col("real_s"))), F.sum("planned_s"))
-        .alias("real_to_planned"),
-        ratio(F.count_if(F.col("real_s") <= F.col("planned_s")), F.count("planned_s")).alias("on_plan_share"))
+    route = F.try_element_at(F.split(F.trim("Linea"), r"\s+"), F.lit(2))
+    driven = (trips.dropDuplicates(["IdViaje"]).filter(F.col("DuracionReal") > 0)
+              .select(route.alias("route"), F.col("Sentido").alias("direction"), F.col("DuracionReal").alias("_real"),
+                      F.col("DuracionPlan").alias("_plan"), parse_number("LongitudRuta").alias("_length"),
+                      parse_number("DistanciaComputable").alias("_driven"))
+              .filter(F.round(ratio("_driven", "_length"), 2) > LEAST_COVERED))
+    return driven.groupBy("route", "direction").agg(
+        F.count(F.lit(1)).alias("trips"), (F.avg("_plan") / 60).alias("planned_min"), (F.avg("_real") / 60).alias("real_min"),
+        ratio(F.sum("_real"), F.sum("_plan")).alias("real_to_planned"), (F.avg("_length") / 1000).alias("route_km"),
+        (ratio(F.sum("_driven"), F.sum("_real")) * 3.6).alias("speed_kmh"))
 
 
 def duty_schedules_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return duty_schedules(t.bus_activity, t.fleet)
+    return duty_schedules(Tables(spark, root).trips)
 
 
 def trip_cycle_times_job(spark: SparkSession, root: str) -> DataFrame:
-    return trip_cycle_times(Tables(spark, root).bus_activity)
+    return trip_cycle_times(Tables(spark, root).trips)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import parse_date_any, parse_number
 from ..functions.text import blank_to_null
+from ..sources.tables import Tables, feed
 from ..sources.workbooks import form_cells
 
 # Cells of the warranty request form: field -> (row, column), 1-based.
@@ -37,3 +38,14 @@ def warranty_claims(forms: DataFrame, max_lag_days: int = MAX_FORM_LAG_DAYS) ->
 
 def warranty_claims_from_folder(spark: SparkSession, folder: str, sheet: str = "Warranty Request") -> DataFrame:
     return warranty_claims(form_cells(spark, folder, CLAIM_FORM, sheet=sheet))
+
+
+def claim_forms(cells: DataFrame) -> DataFrame:
+    """Claim forms from single workbook cells (file, row, column letter, value): one row per file with the form's fields."""
+    fields = [F.max(F.when((F.col("Fila") == row) & (F.col("Columna") == chr(64 + column)), F.col("Valor"))).alias(name)
+              for name, (row, column) in CLAIM_FORM.items()]
+    return cells.groupBy(F.col("Archivo").alias("path")).agg(*fields)
+
+
+def warranty_claims_job(spark: SparkSession, root: str) -> DataFrame:
+    return warranty_claims(claim_forms(feed(Tables(spark, root).feed_records, "warranty_forms")))

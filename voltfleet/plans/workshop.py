@@ -10,7 +10,7 @@ from ..functions.text import blank_to_null, fold_accents, squish
 from ..operators.aggregates import latest_per_key
 from ..operators.joins import asof_join
 from ..operators.reshape import inherit_from_parent
-from ..sources.tables import Tables
+from ..sources.tables import Tables, feed
 
 TASK = "ACTIVIDAD"
 
@@ -23,11 +23,6 @@ ANALYTES = {
 }
 
 
-def feed(records: DataFrame, name: str) -> DataFrame:
-    """The records of one small feed of the landing table, each key once."""
-    return records.filter(F.col("Fuente") == name).dropDuplicates(["Clave"]).select(f"{name}.*")
-
-
 def work_orders(orders: DataFrame, readings: DataFrame, fleet: DataFrame) -> DataFrame:
     """One row per work order, task or service, with the odometer when it was opened.
 
