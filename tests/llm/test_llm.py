@@ -6,6 +6,7 @@ All texts are made up for the tests, toxic words, identifiers and card numbers i
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -280,3 +281,13 @@ def test_items_without_id_beside_others(spark):
     items = spark.createDataFrame([(None, passage), ("b", passage), ("a", passage)], "item_id string, text string")
     row = decontaminate.mark_passages(docs, items).first()
     assert (row.hits.n_hit, row.hits["items"]) == (12, [None, "a", "b"])
+
+
+def test_spans_of_very_long_texts(spark):
+    # Made-up numbers and addresses.
+    long = " ".join(f"n{i}@a.bc 10.0.0.{i % 300} x{i}-{10000 + i}" if i % 3 else "é 12345678" for i in range(60000))
+    found = spark.createDataFrame([(long,), ("a@b.cd",)], "t string").select(identifiers.seed_spans(identifiers.F.col("t")).alias("s")).collect()
+    want = [(m.start(), 0, m.end()) for m in re.finditer(r"n[0-9]+@a\.bc", long)]
+    want += [(m.start(), 1, m.end()) for m in re.finditer(r"10\.0\.0\.([0-9]+)", long) if int(m[1]) <= 255]
+    assert [(x.start, x.kind, x.end) for x in found[0].s if x.kind < 2] == sorted(want)
+    assert [tuple(x) for x in found[1].s] == [(0, 0, 6, "a@b.cd")]

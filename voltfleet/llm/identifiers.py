@@ -35,6 +35,8 @@ TOKEN = (r"(?:(?<!\S)|(?<=[=:]))(?![^\s=]{0,40}=[^\s=])[^\s0-9=:]*+[0-9]"
          r"(?:[0-9A-Za-z-]*+(?:\x20(?:[A-Z]{4}\x20)?[A-Z]{0,2}[0-9][0-9A-Z-]*+(?![^\s.,;:!?)]))++|\S*+)")
 CONTEXT_WORDS = 3
 CONTEXT_CHARS = 100
+BLOCK = 256
+PIECE_CHARS = 1000
 SPAN = "array<struct<start: int, kind: int, end: int, value: string>>"
 
 
@@ -53,9 +55,22 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _each_block(items: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of every run of up to ``BLOCK`` items; work that grows with the square of a run stays linear in the text."""
+    blocks = F.when(F.size(items) > 0, F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")))
+    return F.transform(F.coalesce(blocks, F.array().cast("array<int>")), lambda n: _bound(F.slice(items, n * BLOCK + 1, BLOCK), use))
+
+
 def _locate(text: Column, pattern: str, kind: int) -> Column:
-    """All matches with their positions in characters, from the matches and the pieces between them."""
-    steps = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"))
+    """All matches with their positions in characters, from the matches and the pieces between them.
+
+    Positions are summed up inside blocks of matches first, then over the blocks.
+    """
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
     def step(state: Column, x: Column) -> Column:
@@ -65,7 +80,23 @@ def _locate(text: Column, pattern: str, kind: int) -> Column:
         return F.struct(end.alias("at"), F.when(x["hit"].isNull(), state["found"])
                         .otherwise(F.concat(state["found"], F.array(span))).alias("found"))
 
-    return F.aggregate(steps, start, step, lambda state: state["found"])
+    def shifted(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(ends, 1, F.size(blocks)), lambda x, before: F.transform(x["found"], lambda s: F.struct(
+            (s["start"] + before).alias("start"), s["kind"].alias("kind"), (s["end"] + before).alias("end"), s["value"].alias("value")))))
+
+    steps = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("hit"))
+    return _bound(steps, lambda x: _bound(_each_block(x, lambda block: F.aggregate(block, start, step)), shifted))
+
+
+def _apart(tokens: Column, seeds: Column) -> Column:
+    """The tokens that overlap no seed; each block of tokens is held against the seeds within its range only."""
+    def overlapping(spans: Column, start: Column, end: Column) -> Column:
+        return F.filter(spans, lambda x: (x["start"] < end) & (x["end"] > start))
+
+    return F.flatten(_each_block(tokens, lambda block: _bound(
+        overlapping(seeds, F.get(block, F.lit(0))["start"], F.element_at(block, -1)["end"]),
+        lambda near: F.filter(block, lambda s: ~F.exists(near, lambda x: (x["start"] < s["end"]) & (x["end"] > s["start"]))))))
 
 
 def seed_spans(text: Column) -> Column:
@@ -89,10 +120,20 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: w != "")
 
 
-def _cues(text: Column, span: Column) -> Column:
+def _pieces(text: Column) -> Column:
+    """The text in pieces of equal length: taking characters from the middle of a long text reads it from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE_CHARS}}}"), F.lit(0))
+
+
+def _cues(pieces: Column, span: Column) -> Column:
     """The one to three words before a span, marked ``<``, and after it, marked ``>``."""
-    before = F.substring(text, F.greatest(F.lit(1), span["start"] - CONTEXT_CHARS + 1), F.least(F.lit(CONTEXT_CHARS), span["start"]))
-    after = F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+    def around(at: Column, first: int) -> Column:
+        near = F.floor(at / PIECE_CHARS).cast("int") + first
+        return F.concat(*[F.when(n >= 0, F.coalesce(F.get(pieces, n), F.lit(""))).otherwise("") for n in (near, near + 1)])
+
+    local = span["start"] % PIECE_CHARS + F.when(span["start"] >= PIECE_CHARS, PIECE_CHARS).otherwise(0)
+    before = F.substring(around(span["start"], -1), F.greatest(F.lit(1), local - CONTEXT_CHARS + 1), F.least(F.lit(CONTEXT_CHARS), span["start"]))
+    after = F.substring(around(span["end"], 0), span["end"] % PIECE_CHARS + 1, F.lit(CONTEXT_CHARS))
     # a word at the window's edge may be cut
     before = F.when(F.length(before) == CONTEXT_CHARS, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
     after = F.when(F.length(after) == CONTEXT_CHARS, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
@@ -163,10 +204,9 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # the spans are written out before use: every later step reads them, not the texts
     spans = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("content"), text.alias("text"),
                         seed_spans(text).alias("seeds"), candidate_spans(text).alias("tokens"))
-    others = F.filter("tokens", lambda s: ~F.exists("seeds", lambda x: (x["start"] < s["end"]) & (x["end"] > s["start"])))
-    cued = F.transform(F.concat("seeds", others), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _cues(F.col("text"), s).alias("cues"),
-        (s["kind"] < len(PATTERNS)).alias("seed")))
+    cued = _bound(_pieces(F.col("text")), lambda pieces: F.transform(F.concat("seeds", _apart(F.col("tokens"), F.col("seeds"))), lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _cues(pieces, s).alias("cues"),
+        (s["kind"] < len(PATTERNS)).alias("seed"))))
     spans = materialize(spans.select("doc_id", "content", "seeds", cued.alias("tokens")), "identifiers")
     tokens = spans.select("doc_id", "content", F.inline("tokens")).withColumn("cue", F.explode("cues")).drop("cues")
     cues = confident_cues(tokens, docs.select(text.alias("text")), **options)
