@@ -121,12 +121,21 @@ def test_conform_and_require_complete(spark):
     assert require_complete(spark.createDataFrame([(1,)], "a int"), ["a"]).count() == 1
 
 
-def test_read_xml_records(spark):
-    # Made-up SOAP body for the test.
-    body = ("<Envelope><Body><r><Id>1</Id><Name>A</Name></r><r><Id>2</Id></r></Body></Envelope>")
-    schema = T.StructType([T.StructField("Id", T.LongType()), T.StructField("Name", T.StringType())])
-    got = read_xml_records(col(spark, [body]), "x", "r", schema).collect()
-    assert [tuple(r) for r in got] == [(1, "A"), (2, None)]
+def test_read_xml_records(spark, tmp_path):
+    # Made-up SOAP bodies for the test, the last one cut off on purpose.
+    (tmp_path / "a.xml").write_text(
+        "<Envelope><Body><r><Id>1</Id><Name> A &amp; É</Name></r><r><Id>2</Id><Name> </Name></r>"
+        "<r><Id>x</Id><Name>B</Name><Real><Km>7</Km><Day>soon</Day></Real></r></Body></Envelope>")
+    (tmp_path / "b.xml").write_text("<Envelope><Body><r><Id>3</Id><Name>C")
+    schema = T.StructType([T.StructField("Id", T.LongType()), T.StructField("Name", T.StringType()),
+                           T.StructField("Real", T.StructType([T.StructField("Km", T.IntegerType()), T.StructField("Day", T.DateType())]))])
+    got = read_xml_records(spark, str(tmp_path), "r", schema)
+    assert got.columns == ["Id", "Name", "Km", "Day", "damaged", "raw"]
+    whole = [tuple(r)[:4] for r in got.filter("not damaged").collect()]
+    assert sorted(whole, key=str) == [(1, " A & É", None, None), (2, None, None, None)]
+    damaged = {r.Name: r for r in got.filter("damaged").collect()}
+    assert (damaged["B"].Id, damaged["B"].Km, damaged["B"].Day) == (None, 7, None) and "<Day>soon</Day>" in damaged["B"].raw
+    assert len(damaged) == 2 and "<Id>3</Id>" in next(r.raw for name, r in damaged.items() if name != "B")
 
 
 def test_flatten_records_keeps_parents(spark):
