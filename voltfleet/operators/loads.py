@@ -18,11 +18,14 @@ class CheckFailed(RuntimeError):
     """Raised when a pre-load check fails; nothing has been written."""
 
 
-def read_or_empty(spark: SparkSession, path: str | None, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty frame of ``schema`` when there is none yet."""
+def read_or_empty(spark: SparkSession, path: str | None, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """The table at ``path``, or an empty frame of ``schema`` when there is none yet.
+
+    ``base`` is the table's own folder where ``path`` names only some of its partitions.
+    """
     if path:
         try:
-            return spark.read.schema(schema).parquet(path)
+            return spark.read.options(**{"basePath": base} if base else {}).schema(schema).parquet(path)
         except Exception as exc:  # a missing folder is an empty table
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise

@@ -42,6 +42,10 @@ class PartTable:
         rows = read_or_empty(self.spark, f"{self.path}/rows", T.StructType([*self.schema, _PART, _VERSION]))
         return rows.join(newest, ["table_part", "table_version"], "left_semi").select(*self.schema.names)
 
+    def newest_part(self, before: int | None = None) -> str | None:
+        """The greatest part name written so far, from the log alone."""
+        return self._log(before).agg(F.max("table_part")).first()[0]
+
     def next_version(self) -> int:
         last = self._log().agg(F.max("table_version")).first()[0]
         return 0 if last is None else last + 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
 import pandas as pd
@@ -11,6 +12,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.time import epoch, epoch_micros, parse_day_first, seconds_between
+from ..operators.aggregates import first_non_null, latest_per_key
+from ..operators.seen_rows import SeenRows
+from ..operators.warehouse import PartTable
+from ..plans.telemetry import FRAME_COLUMNS, file_date_of, spread_for_write, typed
+from ..sources.tables import SCHEMAS
 
 
 def event_time(c: str) -> F.Column:
@@ -23,10 +29,6 @@ def event_time(c: str) -> F.Column:
 def wall_clock_of(c: F.Column) -> F.Column:
     """Back from an ``event_time`` instant to the wall-clock ``timestamp_ntz``."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch())
-from ..operators.aggregates import first_non_null, latest_per_key
-from ..operators.warehouse import PartTable
-from ..plans.telemetry import FRAME_COLUMNS, spread_for_write, typed
-from ..sources.tables import SCHEMAS
 
 
 def _source(spark: SparkSession, table: str, path: str, max_files: int | None = None) -> DataFrame:
@@ -52,38 +54,31 @@ def ingest_telemetry(spark: SparkSession, src: str, out: str, checkpoint: str,
 
     Every micro-batch writes to its own ``batch=<id>`` folder with overwrite, so
     a batch replayed after a failure replaces its own output instead of adding
-    to it (exactly-once effect with a plain Parquet sink).  Frames that an
-    earlier batch has stored for the same receipt date are left out; a batch's
-    own output does not count, so a replay stores the same rows again.
+    to it (exactly-once effect with a plain Parquet sink).  Rows that an earlier
+    batch has stored are left out; they are looked up by receipt date.
     """
     raw = _source(spark, "telemetry_frames", src, max_files)
+    seen = SeenRows(spark, f"{out}/seen")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         distinct = batch.distinct().persist()
-        frames = typed(distinct).filter(F.col("read_ts").isNotNull()).select(*FRAME_COLUMNS)
-        bad = distinct.filter(parse_day_first("fechaHoraLecturaDato").isNull())
-        if batch_id:
-            stored = read_ingested_frames(batch.sparkSession, out, before=batch_id)
-            dates = frames.select("file_date").distinct()
-            known = stored.join(dates, "file_date", "left_semi").select(
-                F.col("vehicle_id").alias("_vehicle"), F.col("read_ts").alias("_read"), F.struct(*FRAME_COLUMNS).alias("_row"))
-            frames = frames.join(known, (F.col("vehicle_id") == F.col("_vehicle")) & (F.col("read_ts") == F.col("_read"))
-                                 & (F.struct(*FRAME_COLUMNS) == F.col("_row")), "left_anti")
+        fresh = seen.unseen(distinct, file_date_of(), batch_id).persist()
+        frames = typed(fresh).filter(F.col("read_ts").isNotNull()).select(*FRAME_COLUMNS)
+        bad = fresh.filter(parse_day_first("fechaHoraLecturaDato").isNull())
         (spread_for_write(frames, files_per_partition).write.mode("overwrite").partitionBy("day", "feed")
          .parquet(f"{out}/frames/batch={batch_id:09d}"))
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:09d}")
+        seen.add(fresh, file_date_of(), batch_id)
+        fresh.unpersist()
         distinct.unpersist()
 
     _run(raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
-def read_ingested_frames(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The stored frames, or only those of batches before ``before``."""
-    kinds = dict(_FRAME_TYPES)
-    schema = ", ".join(f"{c} {kinds[c]}" for c in FRAME_COLUMNS) + ", batch int"
-    frames = spark.read.schema(schema).option("basePath", f"{out}/frames").parquet(f"{out}/frames")
-    frames = frames if before is None else frames.filter(F.col("batch") < before)
-    return frames.select(*[F.col(c).cast(t) for c, t in _FRAME_TYPES])
+def read_ingested_frames(spark: SparkSession, out: str) -> DataFrame:
+    """The stored frames."""
+    schema = ", ".join(f"{c} {t}" for c, t in _FRAME_TYPES)
+    return spark.read.schema(schema).option("basePath", f"{out}/frames").parquet(f"{out}/frames").select(*[c for c, _ in _FRAME_TYPES])
 
 
 _FRAME_TYPES = [
@@ -119,11 +114,11 @@ def hourly_frame_counts(spark: SparkSession, src: str, out: str, checkpoint: str
     """Frames per feed, hour of read time and bus, accepting frames sent up to
     ``horizon_days`` after they were read.
 
-    Counts are kept per bus so the distinct-bus count of an hour is exact; the
-    update stream writes each batch's changed keys to its own folder and
-    ``read_hourly_counts`` takes the newest count per key.  The watermark
-    delay adds ``clock_skew`` because units may stamp a send time slightly
-    before the read time.
+    Counts are kept per bus while a day can still change, so that the
+    distinct-bus count of an hour is exact; each batch rewrites only the days it
+    brings news of.  Days behind the watermark are folded into one row per feed
+    and hour.  The watermark delay adds ``clock_skew`` because units may stamp
+    a send time slightly before the read time.
     """
     raw = _source(spark, "telemetry_frames", src)
     t = typed(raw).filter(F.col("read_ts").isNotNull() & F.col("sent_ts").isNotNull())
@@ -135,19 +130,47 @@ def hourly_frame_counts(spark: SparkSession, src: str, out: str, checkpoint: str
         F.count(F.lit(1)).alias("frames"), F.count_if("_late").alias("late_frames"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("feed", wall_clock_of(F.col("window.start")).alias("hour_start"), "vehicle_id",
-                      "frames", "late_frames", F.lit(batch_id).cast("long").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id:09d}"))
+        news = batch.select("feed", wall_clock_of(F.col("window.start")).alias("hour_start"), "vehicle_id", "frames",
+                            F.lit(1).cast("long").alias("vehicles"), "late_frames").persist()
+        _merge_hours(hourly_counts_table(batch.sparkSession, out), news, batch_id, horizon_days + 2)
+        news.unpersist()
 
     _run(agg.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
+def hourly_counts_table(spark: SparkSession, out: str) -> PartTable:
+    """Counts per feed and hour by day: per bus while the day is open, afterwards in one row without a bus."""
+    return PartTable(spark, out, T.StructType.fromDDL(
+        "feed string, hour_start timestamp_ntz, vehicle_id string, frames long, vehicles long, late_frames long"))
+
+
+def _merge_hours(table: PartTable, news: DataFrame, batch_id: int, open_days: int) -> None:
+    """Put a batch's new counts in place of the stored ones and fold the days that closed since the last batch.
+
+    Spark still accepts rows behind the newest watermark for one batch, so a
+    day closes by the newest day stored before this batch.
+    """
+    def closed_before(version: int) -> dt.date:
+        newest = table.newest_part(before=version)
+        return dt.date.fromisoformat(newest) - dt.timedelta(days=open_days) if newest else dt.date(1900, 1, 1)
+
+    day = F.to_date("hour_start")
+    first, last = closed_before(batch_id - 1), closed_before(batch_id)
+    closing = (day > F.lit(first)) & (day <= F.lit(last))
+    changed = news.select(day.alias("_day")).distinct()
+    stored = table.read(before=batch_id).withColumn("_day", day)
+    touched = stored.filter(closing).unionByName(stored.filter(~closing).join(changed, "_day", "left_semi")).drop("_day")
+    keys = ["feed", "hour_start", "vehicle_id"]
+    counts = latest_per_key(touched.withColumn("_new", F.lit(0)).unionByName(news.withColumn("_new", F.lit(1))), keys, ["_new"])
+    bus = F.when(~closing, F.col("vehicle_id"))
+    folded = counts.groupBy("feed", "hour_start", bus.alias("vehicle_id")).agg(
+        *[F.sum(c).alias(c) for c in ("frames", "vehicles", "late_frames")])
+    table.write(folded, day, version=batch_id)
+
+
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    u = spark.read.parquet(f"{out}/updates").drop("batch")
-    latest = latest_per_key(u, ["feed", "hour_start", "vehicle_id"], ["batch_id"])
-    return latest.groupBy("feed", "hour_start").agg(
-        F.sum("frames").alias("frames"), F.count(F.lit(1)).alias("vehicles"),
-        F.sum("late_frames").alias("late_frames"))
+    return hourly_counts_table(spark, out).read().groupBy("feed", "hour_start").agg(
+        *[F.sum(c).alias(c) for c in ("frames", "vehicles", "late_frames")])
 
 
 # ------------------------------------------------------- fault episodes ----
