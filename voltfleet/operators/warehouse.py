@@ -42,9 +42,9 @@ class PartTable:
         rows = read_or_empty(self.spark, f"{self.path}/rows", T.StructType([*self.schema, _PART, _VERSION]))
         return rows.join(newest, ["table_part", "table_version"], "left_semi").select(*self.schema.names)
 
-    def newest_part(self, before: int | None = None) -> str | None:
-        """The greatest part name written so far, from the log alone."""
-        return self._log(before).agg(F.max("table_part")).first()[0]
+    def newest_parts(self, *before: int) -> tuple[str | None, ...]:
+        """For each given version, the greatest part name written before it; read from the log alone."""
+        return tuple(self._log().agg(*[F.max(F.when(F.col("table_version") < v, F.col("table_part"))) for v in before]).first())
 
     def next_version(self) -> int:
         last = self._log().agg(F.max("table_version")).first()[0]

@@ -150,12 +150,9 @@ def _merge_hours(table: PartTable, news: DataFrame, batch_id: int, open_days: in
     Spark still accepts rows behind the newest watermark for one batch, so a
     day closes by the newest day stored before this batch.
     """
-    def closed_before(version: int) -> dt.date:
-        newest = table.newest_part(before=version)
-        return dt.date.fromisoformat(newest) - dt.timedelta(days=open_days) if newest else dt.date(1900, 1, 1)
-
     day = F.to_date("hour_start")
-    first, last = closed_before(batch_id - 1), closed_before(batch_id)
+    first, last = [dt.date.fromisoformat(newest) - dt.timedelta(days=open_days) if newest else dt.date(1900, 1, 1)
+                   for newest in table.newest_parts(batch_id - 1, batch_id)]
     closing = (day > F.lit(first)) & (day <= F.lit(last))
     changed = news.select(day.alias("_day")).distinct()
     stored = table.read(before=batch_id).withColumn("_day", day)
