@@ -19,6 +19,7 @@ from .service import INCIDENT_KINDS
 ACTIONS = {"Vuelta corta": "short_turns", "Salida anticipada": "early_departures", "Expresado": "expressed",
            "Retoma en via": "resumed_en_route", "Cambio de ruta": "route_changes"}
 
+
 def main_lines(timeline: DataFrame) -> DataFrame:
     """Each bus-day's line with the most stop arrivals (ties: greatest line)."""
     counts = timeline.groupBy("bus_code", "day", "line").agg(F.count(F.lit(1)).alias("_n"))
