@@ -22,9 +22,10 @@ def shift_roster(grid: DataFrame, shifts: DataFrame, day_cols: Sequence[str]) ->
     wins.  Overnight shifts end on the next day; codes without a definition
     (days off) give no row.
     """
-    long = grid.unpivot(["person", "week_start"], list(day_cols), "_col", "code")
-    offset = F.array_position(F.array(*[F.lit(c) for c in day_cols]), F.col("_col")) - 1
-    days = long.withColumn("day", F.date_add("week_start", offset.cast("int"))).filter(F.col("code").isNotNull())
+    # dealt out by person while a week is still one row, so that no task expands and sorts a whole file's days
+    dealt = grid.repartition(int(grid.sparkSession.conf.get("spark.sql.shuffle.partitions")), "person")
+    long = dealt.select("person", "week_start", F.posexplode(F.array(*day_cols)).alias("_offset", "code"))
+    days = long.withColumn("day", F.date_add("week_start", F.col("_offset"))).filter(F.col("code").isNotNull())
     j = days.join(F.broadcast(shifts.withColumnRenamed("code", "_scode")),
                   (F.col("code") == F.col("_scode")) & (F.col("day") >= F.col("valid_from"))
                   & (F.col("day") <= F.col("valid_to")))
