@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from ..functions.text import col_
 
 
+def days_of(start: str | Column, end: str | Column) -> Column:
+    """The dates of the inclusive ``[start, end]`` range as an array (null when reversed)."""
+    s, e = F.to_date(col_(start)), F.to_date(col_(end))
+    return F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY")))
+
+
 def expand_days(df: DataFrame, start: str | Column, end: str | Column, out: str = "day") -> DataFrame:
     """One row per date of the inclusive ``[start, end]`` range (none when reversed)."""
-    s, e = F.to_date(col_(start)), F.to_date(col_(end))
-    days = F.when(s <= e, F.sequence(s, e, F.expr("INTERVAL 1 DAY")))
-    return df.withColumn(out, F.explode(days))
+    return df.withColumn(out, F.explode(days_of(start, end)))
 
 
 def daily_cuts(df: DataFrame, start: str, end: str, cut_seconds: int, out: str = "cut_ts") -> DataFrame:

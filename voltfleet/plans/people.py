@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import round_half_away
-from ..operators.intervals import expand_days
+from ..operators.intervals import days_of, expand_days
 
 
 def chain_contracts(contracts: DataFrame, as_of: dt.date) -> DataFrame:
@@ -29,12 +29,15 @@ def absence_calendar(contracts: DataFrame, absences: DataFrame, as_of: dt.date)
     cond = ((absences["employee"] == c["employee"]) & (absences["date_from"] >= c["start"])
             & (absences["date_to"] <= c["end"]))
     counted = absences.join(c, cond, "left_semi")
-    absent_days = (expand_days(counted, "date_from", "date_to")
-                   .select("employee", "day").distinct().withColumn("_absent", F.lit(True)))
-    days = expand_days(c, "start", "end")
-    j = days.join(absent_days, ["employee", "day"], "left")
-    return j.select("employee", F.col("start").alias("contract_start"), "day", F.lit(8).alias("work_hours"),
-                    F.when(F.col("_absent"), 8).otherwise(0).alias("absent_hours"))
+    absent = counted.groupBy("employee").agg(
+        F.array_distinct(F.flatten(F.collect_list(days_of("date_from", "date_to")))).alias("_absent"))
+    # contracts meet absences as lists of days and become one row per day only afterwards, so single days are never shuffled
+    days = c.join(absent, "employee", "left").withColumn("_span", days_of("start", "end"))
+    away = F.coalesce(F.array_intersect("_span", "_absent"), F.array().cast("array<date>"))
+    kinds = F.array(F.struct(F.array_except("_span", away).alias("_days"), F.lit(0).alias("absent_hours")),
+                    F.struct(away.alias("_days"), F.lit(8).alias("absent_hours")))
+    return (days.select("employee", F.col("start").alias("contract_start"), F.inline(kinds))
+            .select("employee", "contract_start", F.explode("_days").alias("day"), F.lit(8).alias("work_hours"), "absent_hours"))
 
 
 def vacation_liability(contracts: DataFrame, as_of: dt.date) -> DataFrame:
