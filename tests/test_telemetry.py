@@ -1,6 +1,9 @@
 """Telemetry and operations jobs against their reference SQL."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from voltfleet.plans import operations, telemetry
 from voltfleet.plans.reference_sql import reference_sql
@@ -42,3 +45,24 @@ def test_written_frames_read_back_whole(spark, root, tmp_path):
     telemetry.write_frames(frames, path, files_per_partition=3)
     back = spark.read.parquet(path).select(*telemetry.FRAME_COLUMNS)
     assert back.exceptAll(frames).count() == 0 and frames.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("job", [telemetry.telemetry_load_job])
+def test_raw_frames_are_dealt_out_before_repeats_are_dropped(spark, root, job):
+    plan = job(spark, root)._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if re.search(r"HashAggregate\(keys=.*fechaHoraEnvioDato#", line)]
+    assert below and all(re.search("HashAggregate|Exchange", line) for line in below)
+
+
+def test_a_hot_feed_day_is_written_by_several_tasks(spark, tmp_path):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "16k")
+    try:
+        rows = spark.range(0, 40_000, numPartitions=8).select(
+            F.hex(F.xxhash64("id")).alias("vehicle_id"), F.lit("2024-01-01").cast("timestamp_ntz").alias("read_ts"),
+            F.lit("2024-01-01").cast("date").alias("day"), F.lit("P20").alias("feed"))
+        telemetry.write_frames(rows, str(tmp_path / "frames"), files_per_partition=1)
+    finally:
+        spark.conf.unset(setting)
+    assert len(list((tmp_path / "frames" / "day=2024-01-01" / "feed=P20").glob("part-*"))) > 1
+    assert spark.read.parquet(str(tmp_path / "frames")).count() == 40_000

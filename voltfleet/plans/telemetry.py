@@ -3,7 +3,7 @@
 Raw frames carry their feed and receipt date only in the landed file name
 (``yyyyMMdd_FEED``), times as day-first text and coordinates as text.  The
 typed frame table is the base of every telemetry job; it is deduplicated with
-a (map-side combined) distinct over the whole raw row.
+a distinct over the whole raw row.
 """
 
 from __future__ import annotations
@@ -77,9 +77,11 @@ def load_frames(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, deduplicated frames and the quarantine of unparseable rows.
 
     Resent frames are exact repeats of a raw row (same file included), so the
-    distinct runs on the raw row before typing.
+    distinct runs on the raw row before typing.  Rows are dealt out by bus and
+    read time first: repeats are rare, so combining them while reading would
+    only hold every wide row of a file split in memory.
     """
-    distinct_raw = raw.distinct()
+    distinct_raw = raw.repartition("idVehiculo", "fechaHoraLecturaDato").distinct()
     frames = typed(distinct_raw)
     good = frames.filter(F.col("read_ts").isNotNull())
     quarantine = distinct_raw.filter(parse_day_first("fechaHoraLecturaDato").isNull())
@@ -105,9 +107,10 @@ def materialized_frames(raw: DataFrame, feeds: Sequence[str] | None = None) -> D
 def spread_for_write(frames: DataFrame, files_per_partition: int = 8) -> DataFrame:
     """Group rows by (day, feed) for a partitioned write, with each partition
     split over ``files_per_partition`` writers by a hash of bus and read time,
-    so a hot feed-day is written by several tasks instead of one."""
+    and over more where a writer would get too much, so that no task has to
+    sort a whole hot feed-day."""
     salt = F.pmod(F.xxhash64("vehicle_id", "read_ts"), F.lit(files_per_partition))
-    return frames.repartition("day", "feed", salt)
+    return frames.withColumn("_writer", salt).hint("rebalance", "day", "feed", "_writer").drop("_writer")
 
 
 def write_frames(frames: DataFrame, path: str, files_per_partition: int = 8) -> None:
