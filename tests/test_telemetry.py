@@ -47,7 +47,8 @@ def test_written_frames_read_back_whole(spark, root, tmp_path):
     assert back.exceptAll(frames).count() == 0 and frames.exceptAll(back).count() == 0
 
 
-@pytest.mark.parametrize("job", [telemetry.telemetry_load_job, telemetry.position_forward_fill_job, summary.bus_day_summary_job])
+@pytest.mark.parametrize("job", [telemetry.telemetry_load_job, telemetry.position_forward_fill_job, summary.bus_day_summary_job,
+                                 telemetry.feed_counts_wide_job])
 def test_raw_frames_are_dealt_out_before_repeats_are_dropped(spark, root, job):
     plan = job(spark, root)._jdf.queryExecution().executedPlan().toString().splitlines()
     below = [plan[i + 1] for i, line in enumerate(plan) if re.search(r"HashAggregate\(keys=.*fechaHoraEnvioDato#", line)]
