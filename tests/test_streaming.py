@@ -45,3 +45,20 @@ def test_closed_days_are_folded_and_counts_stay_exact(spark, tmp_path):
     assert got == {h: (n, len(buses), late) for h, (n, buses, late) in want.items()}
     by_bus = jobs.hourly_counts_table(spark, out).read().filter("vehicle_id IS NOT NULL").agg(F.min("hour_start")).first()[0]
     assert by_bus > start + dt.timedelta(days=7), "days behind the watermark keep no rows per bus"
+
+
+def test_a_bus_has_one_charge_state_and_late_polls_keep_their_night(spark, tmp_path):
+    src, out, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
+    start = dt.datetime(2024, 1, 1, 20)
+    # made-up polls: the second landing brings polls of the newest night and, late, of the night before
+    landings = [[(n, h) for n in range(6) for h in (0, 2)], [(4, 9), (5, 4), (5, 6)]]
+    for hours in landings:
+        rows = [(bus, start + dt.timedelta(days=n, hours=h), "D1" if h == 0 else None, None, "Cargando" if h == 0 else "Detenido", 50 + n, 54)
+                for bus in (1, 2) for n, h in hours]
+        polls = spark.createDataFrame(rows, "idVehiculo long, FechaActual timestamp_ntz, Dispensador string, Bahia string, "
+                                            "estado string, SOCActual int, SOCObjetivo int")
+        polls.withColumn("kilometrosOdometro", F.lit(1).cast("long")).write.mode("append").parquet(src)
+        jobs.charge_state_stream(spark, src, out, checkpoint)
+    got, want = spark.read.parquet(out), jobs.charge_states_batch(spark.read.parquet(src))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert spark.read.format("statestore").load(checkpoint).count() == 2

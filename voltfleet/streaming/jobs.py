@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import Sequence
+from itertools import groupby
+from operator import attrgetter
+from typing import Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -225,7 +227,7 @@ def latest_vehicle_state(spark: SparkSession, src: str, out: str, checkpoint: st
 
 CHARGE_STATE_SCHEMA = ("bus_id long, night date, poll_ts timestamp_ntz, raw_state string, state string, "
                        "soc int, target_soc int, dispenser string, bay string, connected boolean")
-_MEMORY_SCHEMA = "state string, dispenser string, bay string, last_ts timestamp_ntz"
+_MEMORY_SCHEMA = "nights array<struct<night date, state string, dispenser string, bay string, last_ts timestamp_ntz>>"
 
 FINISHED, CHARGING, STOPPED, DISCONNECTED, FAILED = "Finalizado", "Cargando", "Detenido", "Desconectado", "Fallo carga"
 
@@ -243,10 +245,14 @@ def advance_charge_states(polls: pd.DataFrame, prev: tuple | None) -> tuple[pd.D
     finished when the target SOC is reached, else failed; disconnected after
     a connected state takes the same test; anything else keeps its raw state.
     """
-    polls = polls.sort_values("FechaActual", kind="stable")
+    rows, memory = _advance(polls.sort_values("FechaActual", kind="stable").itertuples(index=False), prev)
+    return _charge_state_frame(rows), memory
+
+
+def _advance(polls: Iterable, prev: tuple | None) -> tuple[list[tuple], tuple]:
     state, disp, bay, last_ts = prev if prev is not None else (None, None, None, None)
     out = []
-    for r in polls.itertuples(index=False):
+    for r in polls:
         ts = r.FechaActual
         if last_ts is not None and ts <= last_ts:
             continue
@@ -266,12 +272,16 @@ def advance_charge_states(polls: pd.DataFrame, prev: tuple | None) -> tuple[pd.D
         bay = r.Bahia if r.Bahia is not None and not pd.isna(r.Bahia) else bay
         out.append((r.idVehiculo, r.night, ts, raw, new, r.SOCActual, r.SOCObjetivo, disp, bay, has_disp))
         state, last_ts = new, ts
+    return out, (state, disp, bay, last_ts)
+
+
+def _charge_state_frame(rows: list[tuple]) -> pd.DataFrame:
     cols = ["bus_id", "night", "poll_ts", "raw_state", "state", "soc", "target_soc", "dispenser", "bay",
             "connected"]
-    frame = pd.DataFrame(out, columns=cols)
+    frame = pd.DataFrame(rows, columns=cols)
     for c in ("soc", "target_soc"):
         frame[c] = frame[c].astype("Int32")
-    return frame, (state, disp, bay, last_ts)
+    return frame
 
 
 def night_polls(polls: DataFrame, start_hour: int = 18, end_hour: int = 6) -> DataFrame:
@@ -296,9 +306,10 @@ def charge_states_batch(polls: DataFrame) -> DataFrame:
 def charge_state_stream(spark: SparkSession, src: str, out: str, checkpoint: str) -> None:
     """Per bus and night, derive charging states as polls stream in.
 
-    State per (bus, night) holds the last derived state, carried dispenser and
-    bay and the last poll time; it times out once event time passes the end
-    of that night's window (06:00 next morning) plus a day.
+    The state of a bus starts anew every night.  It holds the last derived
+    state, carried dispenser and bay and the last poll time of its newest two
+    nights, since polls may come up to a day late; it times out once event time
+    passes the end of the newest night's window (06:00 next morning) plus a day.
     """
     p = night_polls(_source(spark, "charging_polls", src))
     p = p.withColumn("_event", event_time("FechaActual")).withWatermark("_event", "1 day")
@@ -307,17 +318,21 @@ def charge_state_stream(spark: SparkSession, src: str, out: str, checkpoint: str
         if state.hasTimedOut:
             state.remove()
             return
-        prev = state.get if state.exists else None
-        pdf = pd.concat(list(batches), ignore_index=True)
-        frame, memory = advance_charge_states(pdf, prev)
-        state.update(memory)
-        night = key[1]
-        end = pd.Timestamp(night) + pd.Timedelta(days=2, hours=6)
+        nights = {night: tuple(memory) for night, *memory in state.get[0]} if state.exists else {}
+        polls = pd.concat(list(batches), ignore_index=True).sort_values("FechaActual", kind="stable")
+        rows = []
+        for night, of_night in groupby(polls.itertuples(index=False), key=attrgetter("night")):
+            new, (last, disp, bay, last_ts) = _advance(of_night, nights.get(night))
+            nights[night] = (last, disp, bay, pd.Timestamp(last_ts).to_pydatetime())
+            rows += new
+        newest = sorted(nights)[-2:]
+        state.update(([(night, *nights[night]) for night in newest],))
+        end = pd.Timestamp(newest[-1]) + pd.Timedelta(days=2, hours=6)
         state.setTimeoutTimestamp(int(end.tz_localize("UTC").timestamp() * 1000))
-        if len(frame):
-            yield frame
+        if rows:
+            yield _charge_state_frame(rows)
 
-    rows = p.groupBy("idVehiculo", "night").applyInPandasWithState(
+    rows = p.groupBy("idVehiculo").applyInPandasWithState(
         step, CHARGE_STATE_SCHEMA, _MEMORY_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     _run(rows.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
          .outputMode("append"))
