@@ -47,6 +47,13 @@ def test_closed_days_are_folded_and_counts_stay_exact(spark, tmp_path):
     assert by_bus > start + dt.timedelta(days=7), "days behind the watermark keep no rows per bus"
 
 
+def test_repeats_within_a_batch_are_entered_once(spark, tmp_path):
+    seen = SeenRows(spark, str(tmp_path / "seen"))
+    rows = spark.createDataFrame([(dt.date(2024, 1, 1), "x", 0.0), (dt.date(2024, 1, 1), "x", -0.0), (None, None, None), (None, None, None)],
+                                 "d date, a string, b double")
+    assert seen.unseen(rows, F.col("d"), 0).count() == 2
+
+
 def test_a_bus_has_one_charge_state_and_late_polls_keep_their_night(spark, tmp_path):
     src, out, checkpoint = (str(tmp_path / x) for x in ("in", "out", "checkpoint"))
     start = dt.datetime(2024, 1, 1, 20)

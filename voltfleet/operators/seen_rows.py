@@ -37,7 +37,7 @@ class SeenRows:
         self.spark, self.path = spark, path
 
     def unseen(self, rows: DataFrame, day: Column, batch_id: int) -> DataFrame:
-        """The rows that no earlier batch has entered.
+        """The rows that no earlier batch has entered, each once.
 
         What this batch itself entered does not count, so a batch that is
         repeated after a failure gets the same rows again.
@@ -45,7 +45,9 @@ class SeenRows:
         days = [r[0] or _NO_DAY for r in rows.select(day.cast("string")).distinct().collect()]
         own_days = f"{self.path}/day={{{','.join(days)}}}"
         known = read_or_empty(self.spark, own_days, _ENTRY, base=self.path).filter(F.col("batch") < batch_id)
-        return rows.select(F.struct("*").alias("row"), *_hashes(rows)).join(known, ["row_a", "row_b"], "left_anti").select("row.*")
+        # dealt out by hash once, which serves both the distinct and the join
+        once = rows.select(F.struct("*").alias("row"), *_hashes(rows)).repartition("row_a", "row_b").distinct()
+        return once.join(known, ["row_a", "row_b"], "left_anti").select("row.*")
 
     def add(self, rows: DataFrame, day: Column, batch_id: int) -> None:
         """Enter the rows of a batch; entering a batch again replaces it."""

@@ -63,8 +63,7 @@ def ingest_telemetry(spark: SparkSession, src: str, out: str, checkpoint: str,
     seen = SeenRows(spark, f"{out}/seen")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        distinct = batch.distinct().persist()
-        fresh = seen.unseen(distinct, file_date_of(), batch_id).persist()
+        fresh = seen.unseen(batch, file_date_of(), batch_id).persist()
         frames = typed(fresh).filter(F.col("read_ts").isNotNull()).select(*FRAME_COLUMNS)
         bad = fresh.filter(parse_day_first("fechaHoraLecturaDato").isNull())
         (spread_for_write(frames, files_per_partition).write.mode("overwrite").partitionBy("day", "feed")
@@ -72,7 +71,6 @@ def ingest_telemetry(spark: SparkSession, src: str, out: str, checkpoint: str,
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id:09d}")
         seen.add(fresh, file_date_of(), batch_id)
         fresh.unpersist()
-        distinct.unpersist()
 
     _run(raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
