@@ -55,6 +55,19 @@ def test_raw_frames_are_dealt_out_before_repeats_are_dropped(spark, root, job):
     assert below and all(re.search("HashAggregate|Exchange", line) for line in below)
 
 
+@pytest.mark.parametrize("job", [telemetry.position_forward_fill_job])
+def test_a_larger_read_drops_repeats_in_more_tasks(spark, root, job):
+    setting, tasks = "spark.sql.files.maxPartitionBytes", []
+    try:
+        for split in ("1g", "100k"):
+            spark.conf.set(setting, split)
+            plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+            tasks.append(int(re.search(r"hashpartitioning\(idVehiculo#\d+, fechaHoraLecturaDato#\d+, (\d+)\)", plan)[1]))
+    finally:
+        spark.conf.unset(setting)
+    assert tasks[1] >= 5 * tasks[0]
+
+
 def test_a_hot_feed_day_is_written_by_several_tasks(spark, tmp_path):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(setting, "16k")

@@ -27,6 +27,9 @@ FRAME_COLUMNS = [
     "alighting", "boarding",
 ]
 
+# Tasks that drop repeats for each task that reads: a split of 128 MB gives each of them some 300,000 frames.
+DISTINCT_TASKS_PER_READ = 16
+
 
 def feed_of(archivo: str | Column = "archivo") -> Column:
     """Feed code: the file name's text after its first underscore."""
@@ -79,9 +82,12 @@ def load_frames(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Resent frames are exact repeats of a raw row (same file included), so the
     distinct runs on the raw row before typing.  Rows are dealt out by bus and
     read time first: repeats are rare, so combining them while reading would
-    only hold every wide row of a file split in memory.
+    only hold every wide row of a file split in memory.  The number of tasks
+    they go to follows the number of reading tasks, so that a task holds no
+    more rows when the table grows.
     """
-    distinct_raw = raw.repartition("idVehiculo", "fechaHoraLecturaDato").distinct()
+    tasks = DISTINCT_TASKS_PER_READ * raw.rdd.getNumPartitions()
+    distinct_raw = raw.repartition(tasks, "idVehiculo", "fechaHoraLecturaDato").distinct()
     frames = typed(distinct_raw)
     good = frames.filter(F.col("read_ts").isNotNull())
     quarantine = distinct_raw.filter(parse_day_first("fechaHoraLecturaDato").isNull())
