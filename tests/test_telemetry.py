@@ -55,7 +55,7 @@ def test_raw_frames_are_dealt_out_before_repeats_are_dropped(spark, root, job):
     assert below and all(re.search("HashAggregate|Exchange", line) for line in below)
 
 
-@pytest.mark.parametrize("job", [telemetry.position_forward_fill_job, summary.bus_day_summary_job])
+@pytest.mark.parametrize("job", [telemetry.position_forward_fill_job, summary.bus_day_summary_job, telemetry.feed_counts_wide_job])
 def test_a_larger_read_drops_repeats_in_more_tasks(spark, root, job):
     setting, tasks = "spark.sql.files.maxPartitionBytes", []
     try:
