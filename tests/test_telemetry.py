@@ -68,6 +68,18 @@ def test_a_larger_read_drops_repeats_in_more_tasks(spark, root, job):
     assert tasks[1] >= 5 * tasks[0]
 
 
+@pytest.mark.parametrize("job", [summary.bus_day_summary_job])
+def test_reading_tasks_deal_out_frames_without_holding_them(spark, root, job):
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "50k")
+    try:
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
+    tasks = int(re.search(r"hashpartitioning\(idVehiculo#\d+, fechaHoraLecturaDato#\d+, (\d+)\)", plan)[1])
+    assert tasks == int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def test_a_hot_feed_day_is_written_by_several_tasks(spark, tmp_path):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(setting, "16k")

@@ -27,7 +27,7 @@ FRAME_COLUMNS = [
     "alighting", "boarding",
 ]
 
-# Tasks that drop repeats for each task that reads: a split of 128 MB gives each of them some 300,000 frames.
+# Tasks that drop repeats for each task that reads, as far as rows can be dealt out to so many without holding them.
 DISTINCT_TASKS_PER_READ = 16
 
 
@@ -76,18 +76,27 @@ def typed(raw: DataFrame) -> DataFrame:
     )
 
 
+def distinct_tasks(raw: DataFrame) -> int:
+    """Number of tasks that repeated frames are dropped in.
+
+    It follows the number of reading tasks, but stays within
+    ``spark.shuffle.sort.bypassMergeThreshold``: up to there a reading task
+    writes each row straight to its target's file, beyond it the task holds
+    the rows of its whole file split in memory to sort them by target.
+    """
+    unsorted = int(raw.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return max(1, min(DISTINCT_TASKS_PER_READ * raw.rdd.getNumPartitions(), unsorted))
+
+
 def load_frames(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed, deduplicated frames and the quarantine of unparseable rows.
 
     Resent frames are exact repeats of a raw row (same file included), so the
     distinct runs on the raw row before typing.  Rows are dealt out by bus and
     read time first: repeats are rare, so combining them while reading would
-    only hold every wide row of a file split in memory.  The number of tasks
-    they go to follows the number of reading tasks, so that a task holds no
-    more rows when the table grows.
+    only hold every wide row of a file split in memory.
     """
-    tasks = DISTINCT_TASKS_PER_READ * raw.rdd.getNumPartitions()
-    distinct_raw = raw.repartition(tasks, "idVehiculo", "fechaHoraLecturaDato").distinct()
+    distinct_raw = raw.repartition(distinct_tasks(raw), "idVehiculo", "fechaHoraLecturaDato").distinct()
     frames = typed(distinct_raw)
     good = frames.filter(F.col("read_ts").isNotNull())
     quarantine = distinct_raw.filter(parse_day_first("fechaHoraLecturaDato").isNull())
