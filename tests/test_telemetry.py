@@ -68,7 +68,7 @@ def test_a_larger_read_drops_repeats_in_more_tasks(spark, root, job):
     assert tasks[1] >= 5 * tasks[0]
 
 
-@pytest.mark.parametrize("job", [summary.bus_day_summary_job])
+@pytest.mark.parametrize("job", [summary.bus_day_summary_job, telemetry.feed_counts_wide_job])
 def test_reading_tasks_deal_out_frames_without_holding_them(spark, root, job):
     setting = "spark.sql.files.maxPartitionBytes"
     spark.conf.set(setting, "50k")
@@ -80,6 +80,11 @@ def test_reading_tasks_deal_out_frames_without_holding_them(spark, root, job):
     assert tasks == int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
 
 
+def test_tasks_that_drop_repeats_keep_up_with_a_very_large_read(spark):
+    frames = spark.range(0, 1000, numPartitions=500)
+    assert telemetry.distinct_tasks(frames) == 1000
+
+
 def test_a_hot_feed_day_is_written_by_several_tasks(spark, tmp_path):
     setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(setting, "16k")

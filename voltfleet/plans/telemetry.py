@@ -29,6 +29,8 @@ FRAME_COLUMNS = [
 
 # Tasks that drop repeats for each task that reads, as far as rows can be dealt out to so many without holding them.
 DISTINCT_TASKS_PER_READ = 16
+# The fewest for each task that reads, however large the table: each then holds at most about half a file split.
+LEAST_DISTINCT_TASKS_PER_READ = 2
 
 
 def feed_of(archivo: str | Column = "archivo") -> Column:
@@ -82,10 +84,13 @@ def distinct_tasks(raw: DataFrame) -> int:
     It follows the number of reading tasks, but stays within
     ``spark.shuffle.sort.bypassMergeThreshold``: up to there a reading task
     writes each row straight to its target's file, beyond it the task holds
-    the rows of its whole file split in memory to sort them by target.
+    the rows of its whole file split in memory to sort them by target.  Only
+    very large tables go beyond it, as the tasks that drop repeats would
+    otherwise hold more than that.
     """
+    reads = raw.rdd.getNumPartitions()
     unsorted = int(raw.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
-    return max(1, min(DISTINCT_TASKS_PER_READ * raw.rdd.getNumPartitions(), unsorted))
+    return max(1, LEAST_DISTINCT_TASKS_PER_READ * reads, min(DISTINCT_TASKS_PER_READ * reads, unsorted))
 
 
 def load_frames(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
